@@ -200,24 +200,24 @@ def icd10_procedure_slots(proc_rows: DataFrame) -> DataFrame:
 
 
 def full_lists(translated: DataFrame, ranged: bool) -> DataFrame:
-    """Whole ordered target lists per claim (and range).
+    """Whole ordered target lists per claim, as a sorted array ``s`` of
+    (range, position, code, multiplicity, targets) entries.
 
     Used by reports that show the lists themselves. Identical rows are
-    counted first, so a list holds one entry per distinct (position, code)
+    counted first, so ``s`` holds one entry per distinct (position, code)
     and the group is bounded by the claim's distinct codes, not its lines.
     """
     rng = _position_range(F.col("pos")) if ranged else F.lit("p")
     counted = translated.groupBy("claim_id", "pos", "code", "targets").agg(F.count(F.lit(1)).alias("mult"))
     entry = F.struct(rng.alias("rng"), F.col("pos"), F.col("code"), F.col("mult"), F.col("targets"))
-    grouped = counted.groupBy("claim_id").agg(F.sort_array(F.collect_list(entry)).alias("s"))
+    return counted.groupBy("claim_id").agg(F.sort_array(F.collect_list(entry)).alias("s"))
 
-    def expand(rng_name):
-        chosen = F.filter("s", lambda e: e["rng"] == rng_name)
-        return F.flatten(
-            F.transform(chosen, lambda e: F.flatten(F.array_repeat(e["targets"], e["mult"].cast("int"))))
-        )
 
-    return grouped, expand
+def expand_range(entries: str, rng: str):
+    """The list of one range: each entry's targets, repeated by its
+    multiplicity, in entry order."""
+    chosen = F.filter(entries, lambda e: e["rng"] == rng)
+    return F.flatten(F.transform(chosen, lambda e: F.flatten(F.array_repeat(e["targets"], e["mult"].cast("int")))))
 
 
 # ---------------------------------------------------------------- the job

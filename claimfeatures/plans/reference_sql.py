@@ -1,0 +1,7 @@
+"""DuckDB SQL stating what several jobs return, used to test them.
+
+Each constant reads the input tables as views named after them
+(claim_lines, audit_findings, ...).
+"""
+
+ORACLE_SQL: dict[str, str] = {}

@@ -90,10 +90,19 @@ def split_external_causes(sets: DataFrame) -> DataFrame:
     ICD-10 pads both lists with null; ICD-9 pads diagnoses with '0'.
     """
     v = F.col("version")
-    present = F.filter("diags", lambda x: x != "0")
-    ext = F.filter(present, lambda x: _is_external(v, x))
-    other = F.filter(present, lambda x: ~_is_external(v, x))
-    return sets.select(
+    present = F.filter(sets["diags"], lambda x: x != "0")
+    staged = sets.select(
+        "claim_id",
+        "version",
+        "admit_diag",
+        "procs",
+        F.filter(present, lambda x: ~_is_external(v, x)).alias("other_diags"),
+        F.filter(present, lambda x: _is_external(v, x)).alias("external_diags"),
+    )
+    # Separate select: the output name "diags" must not shadow the input
+    # column of the same name (Spark resolves lateral column aliases).
+    other, ext = F.col("other_diags"), F.col("external_diags")
+    return staged.select(
         "claim_id",
         "version",
         "admit_diag",

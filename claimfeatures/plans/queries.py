@@ -660,3 +660,47 @@ def score_run_summary(spark: SparkSession, d: str) -> DataFrame:
         F.min("smin").alias("min_score"),
         F.max("smax").alias("max_score"),
     )
+
+
+# ====================================================================== export
+
+EXPORT_PAYER = "HPX"
+EXPORT_RUN_DATE = "20190108"
+
+
+def _local_database(spark: SparkSession):
+    from claimfeatures.sources import jdbc
+
+    return jdbc.derby_connection(T.work_dir(spark, "scores-db"))
+
+
+def export_scores(spark: SparkSession, d: str) -> DataFrame:
+    """One payer's scores for one run date appended to a staging table,
+    read back from the table. Uses an embedded database in the session's
+    checkpoint folder."""
+    from claimfeatures.sources import jdbc
+
+    conn = _local_database(spark)
+    scores = T.read_table(spark, d, T.MODEL_SCORES)
+    jdbc.export_scores(scores, EXPORT_PAYER, EXPORT_RUN_DATE, conn, "score_staging")
+    return jdbc.read_table(spark, conn, "score_staging").select(*jdbc.SCORE_COLUMNS)
+
+
+def merge_staged_scores(spark: SparkSession, d: str) -> DataFrame:
+    """Every weekly run of the payer exported and merged in date order;
+    returns the final score table."""
+    from claimfeatures.sources import jdbc
+
+    conn = _local_database(spark)
+    scores = T.read_table(spark, d, T.MODEL_SCORES)
+    dates = [
+        r["score_date"]
+        for r in scores.filter(F.col("payer") == EXPORT_PAYER).select("score_date").distinct().orderBy("score_date").collect()
+    ]
+    final = None
+    for run_date in dates:
+        jdbc.export_scores(scores, EXPORT_PAYER, run_date, conn, "score_staging")
+        final = jdbc.merge_staged_scores(spark, conn, "score_staging", "score_final")
+    if final is None:
+        return scores.limit(0).select(*jdbc.SCORE_COLUMNS)
+    return jdbc.read_table(spark, conn, "score_final").select(*jdbc.SCORE_COLUMNS)

@@ -704,3 +704,25 @@ def merge_staged_scores(spark: SparkSession, d: str) -> DataFrame:
     if final is None:
         return scores.limit(0).select(*jdbc.SCORE_COLUMNS)
     return jdbc.read_table(spark, conn, "score_final").select(*jdbc.SCORE_COLUMNS)
+
+
+# ====================================================================== model
+
+SCORE_RUN_DATE = "20190108"
+
+
+def audit_amount_model(spark: SparkSession, d: str) -> DataFrame:
+    """Fits the audit-amount model on the training features, saves it, loads
+    it back and predicts every scoring feature row; the predictions are also
+    written as a score file. Model and score file go to a fresh folder under
+    the session's checkpoint folder."""
+    from claimfeatures.operators import amount_model as M
+
+    work = T.work_dir(spark, "amount-model")
+    # Boosting passes over its input many times; the checkpoint cuts the
+    # feature plan's lineage so every pass reads materialized rows.
+    training = M.training_rows(training_features(spark, d)).checkpoint()
+    M.save(M.fit_rows(training), f"{work}/model")
+    predictions = M.predict(M.load(f"{work}/model"), scoring_features(spark, d))
+    M.as_score_file(predictions, CFG.payer, SCORE_RUN_DATE).write.option("quote", "").csv(f"{work}/scores")
+    return predictions

@@ -166,10 +166,6 @@ def validate_code(code: Column) -> Column:
     return F.when(keep, code).otherwise(F.lit("0"))
 
 
-def validate_code_lambda(x: Column) -> Column:
-    return validate_code(x)
-
-
 _ICD9_V = "V[0-9]{2,4}"
 _ICD9_E = "E[089][0-9]{2,3}"
 
@@ -197,9 +193,14 @@ def code_version(admit_diag: Column, diags: Column, procs: Column) -> Column:
 
 
 def pad_array(arr: Column, n: int, pad: str | None) -> Column:
-    """Cut ``arr`` to ``n`` items or pad it with ``pad`` (null when None)."""
+    """Cut ``arr`` to ``n`` items or pad it with ``pad`` (null when None).
+
+    Built from slice, size and array_repeat rather than a per-slot lambda,
+    so ``arr`` is evaluated once per row.
+    """
     pad_col = F.lit(pad) if pad is not None else F.lit(None).cast("string")
-    return F.transform(F.sequence(F.lit(0), F.lit(n - 1)), lambda i: F.coalesce(F.get(arr, i), pad_col))
+    missing = F.greatest(F.lit(n) - F.size(arr), F.lit(0))
+    return F.concat(F.slice(arr, 1, n), F.array_repeat(pad_col, missing))
 
 
 def strip_procedure(code: Column) -> Column:

@@ -71,8 +71,8 @@ def code_array_columns() -> list:
     fields inside generated code."""
     return [
         X.validate_code(F.col("admit_diag")).alias("admit_diag"),
-        F.transform(F.array(*DIAG_COLS), X.validate_code_lambda).alias("diags"),
-        F.transform(F.array(*PROC_COLS), X.validate_code_lambda).alias("procs"),
+        F.array(*[X.validate_code(F.col(c)) for c in DIAG_COLS]).alias("diags"),
+        F.array(*[X.validate_code(F.col(c)) for c in PROC_COLS]).alias("procs"),
     ]
 
 

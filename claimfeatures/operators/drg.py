@@ -164,6 +164,10 @@ def value_admissions(rollup: DataFrame, master: DataFrame, cfg: RunConfig, basel
     """Rollup rows with cost ratio, lookups, family, fallback weights and
     severity."""
     if baseline is None:
+        # The rollup feeds both the payer baseline and the lookups; a
+        # checkpoint in the shared checkpoint folder computes it once and
+        # cuts the line-level lineage before the valuation.
+        rollup = rollup.checkpoint()
         baseline = payer_mean(rollup)
     pivot = pivot_severity(read_drg_master(master))
     looked = drg_weight_lookup(relative_cost(rollup, baseline), pivot, cfg)
@@ -184,5 +188,3 @@ LOOKUP_COLS = [
     "ap_w0",
     "ap_g0",
 ]
-
-__all__ = ["ROLLUP_KEYS", "LOOKUP_COLS"]

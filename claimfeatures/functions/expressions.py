@@ -162,8 +162,7 @@ def grouper_key(admit_date: Column, editions: Editions) -> Column:
 def validate_code(code: Column) -> Column:
     """Keep a value of 3+ characters from 0-9 and A-Z that is not all zeros;
     anything else (null included) becomes the placeholder '0'."""
-    keep = whole_match(code, "[0-9A-Z]{3,}") & ~whole_match(code, "0+")
-    return F.when(keep, code).otherwise(F.lit("0"))
+    return F.when(whole_match(code, "(?!0+\\z)[0-9A-Z]{3,}"), code).otherwise(F.lit("0"))
 
 
 _ICD9_V = "V[0-9]{2,4}"

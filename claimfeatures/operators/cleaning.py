@@ -67,12 +67,22 @@ def default_amount_columns() -> list:
 
 
 def code_array_columns() -> list:
-    """Validated codes, held as arrays so that 51 code columns stay three
-    fields inside generated code."""
+    """The codes as they were billed, held as arrays so that 51 code columns
+    stay three fields. They are validated later, once per distinct code set
+    of a claim rather than once per line."""
+    return [
+        F.col("admit_diag"),
+        F.array(*DIAG_COLS).alias("diags"),
+        F.array(*PROC_COLS).alias("procs"),
+    ]
+
+
+def validated_code_columns() -> list:
+    """admit_diag, diags and procs with every value validated."""
     return [
         X.validate_code(F.col("admit_diag")).alias("admit_diag"),
-        F.array(*[X.validate_code(F.col(c)) for c in DIAG_COLS]).alias("diags"),
-        F.array(*[X.validate_code(F.col(c)) for c in PROC_COLS]).alias("procs"),
+        F.array(*[X.validate_code(F.col("diags")[i]) for i in range(N_DIAGS)]).alias("diags"),
+        F.array(*[X.validate_code(F.col("procs")[i]) for i in range(N_PROCS)]).alias("procs"),
     ]
 
 

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from claimfeatures.config import N_DIAGS, N_ECODES, N_PROCS
 from claimfeatures.functions import expressions as X
+from claimfeatures.operators import cleaning
 
 # Unpivoted diagnosis positions: ordinary 1-25, admitting 26, external 27-36.
 ADMIT_POS = N_DIAGS + 1
@@ -71,10 +72,13 @@ def collapse_crosswalk(pairs: DataFrame) -> DataFrame:
 def code_sets(lines: DataFrame) -> DataFrame:
     """Distinct validated code sets per claim with their ICD version.
 
-    ``lines`` carries claim_id, admit_diag (validated) and the validated
-    ``diags`` and ``procs`` arrays.
+    ``lines`` carries claim_id, admit_diag and the ``diags`` and ``procs``
+    arrays as billed. Billed sets are de-duplicated first (lines of a claim
+    mostly repeat its codes), validated, then de-duplicated again, since
+    different billed values can validate to the same set.
     """
-    sets = lines.select("claim_id", "admit_diag", "diags", "procs").distinct()
+    raw = lines.select("claim_id", "admit_diag", "diags", "procs").distinct()
+    sets = raw.select("claim_id", *cleaning.validated_code_columns()).distinct()
     return sets.withColumn("version", X.code_version(F.col("admit_diag"), F.col("diags"), F.col("procs")))
 
 
@@ -245,7 +249,9 @@ def harmonize_codes(
     '_no_data'; ICD-9 rows hold the validated codes as they are.
     """
     collapsed = collapse_crosswalk(crosswalk_pairs(diag_crosswalk, proc_crosswalk))
-    split = split_external_causes(code_sets(eligible))
+    # The split code sets feed three branches (ICD-9 rows, ICD-10 diagnoses,
+    # ICD-10 procedures); the checkpoint computes them once.
+    split = split_external_causes(code_sets(eligible)).checkpoint()
 
     dx = translate(unpivot_diagnoses(split), collapsed, "diag", max_broadcast_rows)
     px = translate(reformat_procedure_rows(unpivot_procedures(split)), collapsed, "proc", max_broadcast_rows)

@@ -32,8 +32,15 @@ class Stages:
 
 
 def build_stages(inputs: Inputs, cfg: RunConfig = DEFAULT_CONFIG, labelled: bool = True) -> Stages:
+    """Builds the line-to-admission part of the job.
+
+    The eligible lines feed both the code branch and the rollup; they are
+    checkpointed into the shared checkpoint folder once, so the two label
+    joins over all claim lines run once instead of once per branch, and a
+    lost executor resumes from the written rows.
+    """
     lab = admissions.labelled_lines(inputs.claim_lines, inputs.audits, cfg, labelled)
-    eligible = cleaning.eligible_lines(lab, cfg)
+    eligible = cleaning.eligible_lines(lab, cfg).checkpoint()
     code_rows = codes.harmonize_codes(
         eligible, inputs.diag_crosswalk, inputs.proc_crosswalk, cfg.broadcast_max_rows
     )

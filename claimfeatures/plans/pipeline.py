@@ -79,3 +79,23 @@ def training_features(inputs: Inputs, cfg: RunConfig = DEFAULT_CONFIG) -> DataFr
 
 def scoring_features(inputs: Inputs, cfg: RunConfig = DEFAULT_CONFIG, baseline: DataFrame | None = None) -> DataFrame:
     return extract_features(inputs, cfg, labelled=False, baseline=baseline)
+
+
+def write_run(
+    inputs: Inputs,
+    root: str,
+    run_date: str,
+    cfg: RunConfig = DEFAULT_CONFIG,
+    labelled: bool = True,
+) -> tuple[str, str]:
+    """Writes one run's feature file and, beside it, the labelled lines that
+    failed eligibility with the first rule each breaks. Returns both paths."""
+    from claimfeatures.sources import files
+
+    stages = build_stages(inputs, cfg, labelled)
+    valued = drg.value_admissions(stages.rollup, inputs.drg_master, cfg)
+    feats = features.feature_layout(valued, cfg.complications, labelled)
+    quarantined = cleaning.quarantined_lines(stages.labelled, cfg).select(
+        "claim_id", "line_seq", "admit_key", "concept_id", "reason"
+    )
+    return files.write_features(feats, root, run_date), files.write_quarantine(quarantined, root, run_date)

@@ -205,10 +205,15 @@ def eligible_lines(spark: SparkSession, d: str) -> DataFrame:
 
 
 def eligibility_quarantine(spark: SparkSession, d: str) -> DataFrame:
-    """Labelled lines that eligibility drops, with the first rule broken."""
-    return cleaning.quarantined_lines(_labelled(spark, d), CFG).select(
-        "claim_id", "line_seq", "admit_key", "concept_id", "reason"
-    )
+    """Labelled lines that eligibility drops, with the first rule broken.
+
+    Runs the training extraction, which writes the feature file and this
+    quarantine table beside it (in a fresh folder under the session's
+    checkpoint folder), and returns the written quarantine table.
+    """
+    root = T.work_dir(spark, "training-run")
+    _, quarantine_path = pipeline.write_run(T.load_inputs(spark, d), root, "run", CFG, labelled=True)
+    return spark.read.parquet(quarantine_path)
 
 
 def audited_admission_amounts(spark: SparkSession, d: str) -> DataFrame:

@@ -207,6 +207,48 @@ def strip_procedure(code: Column) -> Column:
     return F.translate(F.regexp_replace(code, r"\A_", ""), ".", "")
 
 
+def _missing_code(code: Column) -> Column:
+    return code.isNull() | (code == "null")
+
+
+def remove_first_underscore(code: Column) -> Column:
+    """One leading underscore removed; null or the text 'null' gives 'no_data'."""
+    return F.when(_missing_code(code), F.lit(NO_DATA)).otherwise(F.regexp_replace(code, r"\A_", ""))
+
+
+def remove_period(code: Column) -> Column:
+    """One leading underscore and then every dot removed; null or the text
+    'null' gives 'no_data'."""
+    return F.when(_missing_code(code), F.lit(NO_DATA)).otherwise(strip_procedure(code))
+
+
+def add_period(code: Column) -> Column:
+    """A dot after the second character of a dotless 3- or 4-character code;
+    other values unchanged, null stays null."""
+    return (
+        F.when(code.contains("."), code)
+        .when(F.length(code).isin(3, 4), F.concat(F.substring(code, 1, 2), F.lit("."), F.substring(code, 3, 2)))
+        .otherwise(code)
+    )
+
+
+def distinct_code_slots(items: Column, n: int) -> Column:
+    """First occurrences in order, the text 'null' dropped, cut or padded to
+    ``n`` with the no-data token; no prefix, empty items kept."""
+    return pad_array(F.array_remove(F.array_distinct(items), "null"), n, NO_DATA_TOKEN)
+
+
+def diagnosis_category_slots(diags: Column, n_diag: int, n_ecode: int) -> tuple[Column, Column]:
+    """Distinct three-character categories (cut before the first dot), in
+    order, prefixed, split into ordinary and capital-E slots."""
+    present = F.filter(diags, lambda x: x.isNotNull())
+    cats = F.array_distinct(F.transform(present, lambda x: F.substring_index(x, ".", 1)))
+    kept = F.transform(F.filter(cats, lambda x: (x != "") & (x != "null")), lambda x: F.concat(F.lit("_"), x))
+    ecodes = F.filter(kept, lambda x: x.startswith("_E"))
+    other = F.filter(kept, lambda x: ~x.startswith("_E"))
+    return pad_array(other, n_diag, NO_DATA_TOKEN), pad_array(ecodes, n_ecode, NO_DATA_TOKEN)
+
+
 def spread_codes(items: Column, n: int) -> Column:
     """Prefix every item with '_', drop the first empty item, then cut to
     ``n`` slots or pad with the no-data token. Repeats stay."""

@@ -98,47 +98,27 @@ def date_spans(spark: SparkSession, d: str) -> DataFrame:
     )
 
 
-def _proc_list_with_null_text():
-    return F.transform(F.array(*cleaning.PROC_COLS), lambda x: F.coalesce(x, F.lit("null")))
-
-
 def distinct_procedures(spark: SparkSession, d: str) -> DataFrame:
     """A line's first ten distinct procedures, unprefixed, padded."""
-    items = F.array_remove(F.array_distinct(_proc_list_with_null_text()), "null")
-    return _lines(spark, d).select("claim_id", "line_seq", X.pad_array(items, 10, NO_DATA_TOKEN).alias("procs"))
+    items = F.transform(F.array(*cleaning.PROC_COLS), lambda x: F.coalesce(x, F.lit("null")))
+    return _lines(spark, d).select("claim_id", "line_seq", X.distinct_code_slots(items, 10).alias("procs"))
 
 
 def diagnosis_categories(spark: SparkSession, d: str) -> DataFrame:
     """Distinct three-character diagnosis categories in ordinary and E slots."""
-    present = F.filter(F.array(*cleaning.DIAG_COLS), lambda x: x.isNotNull())
-    cats = F.array_distinct(F.transform(present, lambda x: F.substring_index(x, ".", 1)))
-    kept = F.transform(F.filter(cats, lambda x: (x != "") & (x != "null")), lambda x: F.concat(F.lit("_"), x))
-    e = F.filter(kept, lambda x: x.startswith("_E"))
-    other = F.filter(kept, lambda x: ~x.startswith("_E"))
-    return _lines(spark, d).select(
-        "claim_id",
-        "line_seq",
-        X.pad_array(other, N_DIAGS, NO_DATA_TOKEN).alias("diag_slots"),
-        X.pad_array(e, N_ECODES, NO_DATA_TOKEN).alias("e_slots"),
-    )
+    diag_slots, e_slots = X.diagnosis_category_slots(F.array(*cleaning.DIAG_COLS), N_DIAGS, N_ECODES)
+    return _lines(spark, d).select("claim_id", "line_seq", diag_slots.alias("diag_slots"), e_slots.alias("e_slots"))
 
 
 def reformat_codes(spark: SparkSession, d: str) -> DataFrame:
     """The three procedure reformatting styles for every distinct value."""
     values = _lines(spark, d).select(F.explode(F.array(*cleaning.PROC_COLS)).alias("code")).distinct()
     c = F.col("code")
-    missing = c.isNull() | (c == "null")
-    no_us = F.regexp_replace(c, r"\A_", "")
-    with_period = (
-        F.when(c.contains("."), c)
-        .when(F.length(c).isin(3, 4), F.concat(F.substring(c, 1, 2), F.lit("."), F.substring(c, 3, 2)))
-        .otherwise(c)
-    )
     return values.select(
         "code",
-        F.when(missing, F.lit(NO_DATA)).otherwise(no_us).alias("no_underscore"),
-        F.when(missing, F.lit(NO_DATA)).otherwise(X.strip_procedure(c)).alias("no_period"),
-        with_period.alias("with_period"),
+        X.remove_first_underscore(c).alias("no_underscore"),
+        X.remove_period(c).alias("no_period"),
+        X.add_period(c).alias("with_period"),
     )
 
 

@@ -98,3 +98,33 @@ def test_code_version(spark):
     )
     got = [r[0] for r in df.select(X.code_version(F.col("a"), F.col("d"), F.col("p"))).collect()]
     assert got == [9, 10, 10, 10, 9]
+
+
+def test_reformat_styles(spark):
+    values = ["_47.01", None, "null", "4701", "470", "47", "", "47.01"]
+    assert _one(spark, values, X.remove_period) == ["4701", "no_data", "no_data", "4701", "470", "47", "", "4701"]
+    assert _one(spark, values, X.remove_first_underscore)[:3] == ["47.01", "no_data", "no_data"]
+    assert _one(spark, values, X.add_period) == ["_47.01", None, "nu.ll", "47.01", "47.0", "47", "", "47.01"]
+
+
+def test_distinct_and_category_slots(spark):
+    df = spark.createDataFrame([(["4701", "null", "4701", "3893"], ["428.0", "428.1", "E885.9", "486", None])],
+                               "p array<string>, d array<string>")
+    procs = df.select(X.distinct_code_slots(F.col("p"), 10)).first()[0]
+    assert procs == ["4701", "3893"] + ["_no_data"] * 8
+    diag, ecode = X.diagnosis_category_slots(F.col("d"), 25, 10)
+    row = df.select(diag, ecode).first()
+    assert row[0] == ["_428", "_486"] + ["_no_data"] * 23
+    assert row[1] == ["_E885"] + ["_no_data"] * 9
+
+
+def test_split_agrees_with_normalize(spark):
+    """For every non-null spelling, the split DRG equals the normalized DRG."""
+    from itertools import product
+
+    digits = "0123456789"
+    spellings = {"".join(p) for n in range(1, 5) for p in product(digits[:4] + "9", repeat=n)}
+    spellings |= {"0" + s for s in list(spellings)[:200]} | {"UNK", "", "470 ", "00", "0"}
+    df = spark.createDataFrame([(s,) for s in sorted(spellings)], "v string")
+    split_drg, _ = X.split_drg_severity(F.col("v"))
+    assert df.filter(split_drg != X.normalize_drg(F.col("v"))).count() == 0

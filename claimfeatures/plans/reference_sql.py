@@ -509,3 +509,54 @@ JOIN (SELECT DISTINCT claim_id, version FROM versioned) v ON k.claim_id = v.clai
 GROUP BY k.admit_key HAVING n_v9 > 0 AND n_v10 > 0""",
     }
 )
+
+_CODE_COLS = ["admit_diag", *DIAG_COLS, *PROC_COLS]
+
+ORACLE_SQL["claim_code_quality"] = "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS column_name, count(*) AS n_lines, count(*) FILTER (WHERE {c} IS NULL) AS n_null,
+  count(*) FILTER (WHERE {c} IS NOT NULL AND {_valid(c)} = '0') AS n_invalid,
+  count(*) FILTER (WHERE {_valid(c)} <> '0') AS n_valid FROM claim_lines"""
+    for c in _CODE_COLS
+)
+
+ORACLE_SQL["date_quality"] = "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS column_name, count(*) AS n_lines, count(*) FILTER (WHERE {c} IS NULL) AS n_null,
+  count(*) FILTER (WHERE substr({c}, 1, 8) = '11000101') AS n_placeholder,
+  count(*) FILTER (WHERE {c} IS NOT NULL AND substr({c}, 1, 8) <> '11000101' AND {_day(f'substr({c}, 1, 8)')} IS NULL) AS n_invalid,
+  count(*) FILTER (WHERE {_day(f'substr({c}, 1, 8)')} IS NOT NULL) AS n_valid,
+  count(*) FILTER (WHERE {_day(f'substr({c}, 1, 8)')} IS NOT NULL AND length({c}) > 8) AS n_with_time
+FROM claim_lines"""
+    for c in ["admit_date", "discharge_date", "dob"]
+)
+
+_PROC_NULL_TEXT = "[" + ", ".join(f"coalesce({c}, 'null')" for c in PROC_COLS) + "]"
+
+ORACLE_SQL["distinct_procedures"] = f"""SELECT claim_id, line_seq,
+  list_transform(range(1, 11), lambda j: coalesce(list_filter(list_distinct_ordered, lambda x: x <> 'null')[j], '_no_data')) AS procs
+FROM (SELECT claim_id, line_seq,
+        list_filter({_PROC_NULL_TEXT}, lambda x, i: list_position({_PROC_NULL_TEXT}, x) = i) AS list_distinct_ordered
+      FROM claim_lines)"""
+
+_DIAG_LIST = "[" + ", ".join(DIAG_COLS) + "]"
+
+ORACLE_SQL["diagnosis_categories"] = f"""WITH cut AS (
+  SELECT claim_id, line_seq,
+    list_transform(list_filter({_DIAG_LIST}, lambda x: x IS NOT NULL), lambda x: split_part(x, '.', 1)) AS cats
+  FROM claim_lines),
+firsts AS (
+  SELECT claim_id, line_seq,
+    list_transform(list_filter(list_filter(cats, lambda x, i: list_position(cats, x) = i), lambda x: x <> '' AND x <> 'null'),
+                   lambda x: '_' || x) AS kept
+  FROM cut)
+SELECT claim_id, line_seq,
+  list_transform(range(1, 26), lambda j: coalesce(list_filter(kept, lambda x: NOT starts_with(x, '_E'))[j], '_no_data')) AS diag_slots,
+  list_transform(range(1, 11), lambda j: coalesce(list_filter(kept, lambda x: starts_with(x, '_E'))[j], '_no_data')) AS e_slots
+FROM firsts"""
+
+ORACLE_SQL["reformat_codes"] = f"""WITH v AS (SELECT DISTINCT unnest([{", ".join(PROC_COLS)}]) AS code FROM claim_lines)
+SELECT code,
+  CASE WHEN code IS NULL OR code = 'null' THEN 'no_data' ELSE regexp_replace(code, '^_', '') END AS no_underscore,
+  CASE WHEN code IS NULL OR code = 'null' THEN 'no_data' ELSE replace(regexp_replace(code, '^_', ''), '.', '') END AS no_period,
+  CASE WHEN contains(code, '.') THEN code WHEN length(code) IN (3, 4) THEN substr(code, 1, 2) || '.' || substr(code, 3) ELSE code END
+    AS with_period
+FROM v"""

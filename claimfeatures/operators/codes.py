@@ -25,10 +25,10 @@ from pyspark.sql import functions as F
 from claimfeatures.config import N_DIAGS, N_ECODES, N_PROCS
 from claimfeatures.functions import expressions as X
 from claimfeatures.operators import cleaning
+from claimfeatures.sources.tables import checkpointed
 
 # Unpivoted diagnosis positions: ordinary 1-25, admitting 26, external 27-36.
 ADMIT_POS = N_DIAGS + 1
-FIRST_ECODE_POS = N_DIAGS + 2
 # A list spread into n slots needs at most n + 1 items (one empty item may
 # be dropped).
 ITEM_LIMIT = N_DIAGS + 1
@@ -251,7 +251,7 @@ def harmonize_codes(
     collapsed = collapse_crosswalk(crosswalk_pairs(diag_crosswalk, proc_crosswalk))
     # The split code sets feed three branches (ICD-9 rows, ICD-10 diagnoses,
     # ICD-10 procedures); the checkpoint computes them once.
-    split = split_external_causes(code_sets(eligible)).checkpoint()
+    split = checkpointed(split_external_causes(code_sets(eligible)))
 
     dx = translate(unpivot_diagnoses(split), collapsed, "diag", max_broadcast_rows)
     px = translate(reformat_procedure_rows(unpivot_procedures(split)), collapsed, "proc", max_broadcast_rows)

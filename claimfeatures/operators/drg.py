@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimfeatures.config import RunConfig
-from claimfeatures.operators.admissions import ROLLUP_KEYS
 from claimfeatures.operators.codes import broadcast_if_small
+from claimfeatures.sources.tables import checkpointed
 
 APR = "_APR-DRG"
 MS = "_MS-DRG"
@@ -167,7 +167,7 @@ def value_admissions(rollup: DataFrame, master: DataFrame, cfg: RunConfig, basel
         # The rollup feeds both the payer baseline and the lookups; a
         # checkpoint in the shared checkpoint folder computes it once and
         # cuts the line-level lineage before the valuation.
-        rollup = rollup.checkpoint()
+        rollup = checkpointed(rollup)
         baseline = payer_mean(rollup)
     pivot = pivot_severity(read_drg_master(master))
     looked = drg_weight_lookup(relative_cost(rollup, baseline), pivot, cfg)

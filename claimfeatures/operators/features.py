@@ -18,7 +18,6 @@ from claimfeatures.operators.admissions import DIAG_SLOTS, ECODE_SLOTS, PROC_SLO
 
 TOKEN_DIAGS = [f"diag{i}" for i in range(1, N_DIAGS + 1)]
 TOKEN_PROCS = [f"icd_proc{i}" for i in range(1, N_PROCS + 1)]
-TOKEN_CODES = [*TOKEN_DIAGS, *ECODE_SLOTS, "diag_admit", *TOKEN_PROCS]
 
 
 def code_token_columns() -> list:
@@ -98,41 +97,6 @@ def complication_count_columns(diag_tokens: list, patterns: ComplicationPatterns
     return [cc.alias("cc_cnt"), mcc.alias("mcc_cnt")]
 
 
-FEATURE_COLUMNS = [
-    "payer",
-    "admit_key",
-    "admit_month",
-    "min_discharge_status",
-    "max_discharge_status",
-    "gender",
-    "lob",
-    "dob",
-    "age",
-    "los",
-    "bill_type",
-    "par_code",
-    "drg",
-    "drg_type",
-    "soi",
-    "drg_weight",
-    "gmlos",
-    "cc_cnt",
-    "mcc_cnt",
-    "concept_id",
-    *TOKEN_DIAGS,
-    "e_diag_1",
-    "e_diag_2",
-    "e_diag_3",
-    "diag_admit",
-    *TOKEN_PROCS,
-    "claim_amt_billed",
-    "claim_amt_allowed",
-    "claim_amt_paid",
-    "paid_to_billed_ratio",
-    "cob",
-]
-
-
 def feature_layout(valued: DataFrame, patterns: ComplicationPatterns, labelled: bool) -> DataFrame:
     """Valued admissions laid out as the model's feature rows: 80 columns
     with the label for training, 79 for scoring. ``admit_key`` holds the

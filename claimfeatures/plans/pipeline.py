@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 
 from claimfeatures.config import DEFAULT_CONFIG, RunConfig
 from claimfeatures.operators import admissions, cleaning, codes, drg, features
-from claimfeatures.sources.tables import Inputs
+from claimfeatures.sources.tables import Inputs, checkpointed
 
 
 @dataclass
@@ -40,7 +40,7 @@ def build_stages(inputs: Inputs, cfg: RunConfig = DEFAULT_CONFIG, labelled: bool
     lost executor resumes from the written rows.
     """
     lab = admissions.labelled_lines(inputs.claim_lines, inputs.audits, cfg, labelled)
-    eligible = cleaning.eligible_lines(lab, cfg).checkpoint()
+    eligible = checkpointed(cleaning.eligible_lines(lab, cfg))
     code_rows = codes.harmonize_codes(
         eligible, inputs.diag_crosswalk, inputs.proc_crosswalk, cfg.broadcast_max_rows
     )

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from claimfeatures.config import DEFAULT_CONFIG, N_DIAGS, N_ECODES, N_PROCS, NO_DATA, NO_DATA_TOKEN
+from claimfeatures.config import DEFAULT_CONFIG, N_DIAGS, N_ECODES
 from claimfeatures.functions import expressions as X
 from claimfeatures.operators import admissions, cleaning, codes, drg, features
 from claimfeatures.plans import pipeline
@@ -706,7 +706,7 @@ def audit_amount_model(spark: SparkSession, d: str) -> DataFrame:
     work = T.work_dir(spark, "amount-model")
     # Boosting passes over its input many times; the checkpoint cuts the
     # feature plan's lineage so every pass reads materialized rows.
-    training = M.training_rows(training_features(spark, d)).checkpoint()
+    training = T.checkpointed(M.training_rows(training_features(spark, d)))
     M.save(M.fit_rows(training), f"{work}/model")
     predictions = M.predict(M.load(f"{work}/model"), scoring_features(spark, d))
     M.as_score_file(predictions, CFG.payer, SCORE_RUN_DATE).write.option("quote", "").csv(f"{work}/scores")

@@ -54,6 +54,25 @@ def load_inputs(spark: SparkSession, tables_dir: str, labelled: bool = True) ->
     )
 
 
+def checkpoint_base(spark: SparkSession) -> str:
+    """The session's checkpoint folder (``spark.checkpoint.dir``). Only when
+    the session sets none (a local run) is one created under the system's
+    temporary folder and registered."""
+    sc = spark.sparkContext
+    base = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not base:
+        base = tempfile.mkdtemp(prefix="claimfeatures-")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(base)
+    return base
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written to the checkpoint folder, with its lineage cut."""
+    checkpoint_base(df.sparkSession)
+    return df.checkpoint()
+
+
 def work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder for a job's own files under the shared checkpoint folder.
 
@@ -62,9 +81,4 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     local run) is one created under the system's temporary folder and
     registered as the session's checkpoint folder.
     """
-    sc = spark.sparkContext
-    base = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
-    if not base:
-        base = tempfile.mkdtemp(prefix="claimfeatures-")
-        sc.setCheckpointDir(base)
-    return os.path.join(base, f"{purpose}-{uuid.uuid4().hex[:12]}")
+    return os.path.join(checkpoint_base(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")

@@ -192,11 +192,11 @@ def _first(lst: str) -> str:
 
 
 CODE_ROWS = f"""code_rows AS (
-  SELECT d.claim_id, {_spread('d.diag_list', 25)} AS diags, {_first('d.admit_list')} AS admit_diag,
+  SELECT d.claim_id, 10 AS version, {_spread('d.diag_list', 25)} AS diags, {_first('d.admit_list')} AS admit_diag,
          {_spread('d.ecode_list', 10)} AS ecodes, {_spread('p.proc_list', 25)} AS procs
   FROM dx_lists d JOIN px_lists p ON d.claim_id = p.claim_id
   UNION ALL
-  SELECT claim_id, diags, admit_diag, ecodes, procs FROM split_padded WHERE version = 9)"""
+  SELECT claim_id, version, diags, admit_diag, ecodes, procs FROM split_padded WHERE version = 9)"""
 
 _slot_aggs = ",\n    ".join(
     [f"max(c.diags[{i}]) AS claim_diag_{i}" for i in range(1, 26)]
@@ -427,6 +427,7 @@ ORACLE_SQL: dict[str, str] = {
         WHERE admit_key IS NOT NULL AND label IS NOT NULL GROUP BY admit_key, concept_id
         HAVING count(DISTINCT label) >= 2""",
     "rollup_admissions": f"WITH {ROLLUP} SELECT * FROM rollup",
+    "harmonize_codes": f"WITH {ROLLUP} SELECT claim_id, version, diags, admit_diag, ecodes, procs FROM code_rows",
     "payer_mean": f"""WITH {ROLLUP} SELECT payer, avg(allowed) AS mean_allowed, count(*) AS n FROM rollup
         WHERE requested_type = '_APR-DRG' GROUP BY payer""",
     "relative_cost": f"WITH {VALUED} SELECT {KEYS}, allowed, cost_ratio FROM looked",

@@ -348,7 +348,7 @@ SCORING_FEATURES = (
     .replace(",\n  cob, label AS grossidamt\nFROM counted", ",\n  cob\nFROM counted")
 )
 
-ORACLE_SQL: dict[str, str] = {
+EXPECTED_SQL: dict[str, str] = {
     "admission_key": f"WITH {KEYED} SELECT claim_id, line_seq, admit_key FROM keyed",
     "clean_attributes": """SELECT claim_id, line_seq, substr(admit_date, 1, 8) AS admit_date,
         substr(discharge_date, 1, 8) AS discharge_date,
@@ -481,7 +481,7 @@ _ALL_SETS = (
     + REGROUP
 )
 
-ORACLE_SQL.update(
+EXPECTED_SQL.update(
     {
         "detect_code_version": _ALL_SETS + "\nSELECT claim_id, admit_diag, diags, procs, version FROM versioned",
         "split_external_causes": _ALL_SETS + "\nSELECT claim_id, version, admit_diag, diags, ecodes, procs FROM split_padded",
@@ -513,14 +513,14 @@ GROUP BY k.admit_key HAVING n_v9 > 0 AND n_v10 > 0""",
 
 _CODE_COLS = ["admit_diag", *DIAG_COLS, *PROC_COLS]
 
-ORACLE_SQL["claim_code_quality"] = "\nUNION ALL\n".join(
+EXPECTED_SQL["claim_code_quality"] = "\nUNION ALL\n".join(
     f"""SELECT '{c}' AS column_name, count(*) AS n_lines, count(*) FILTER (WHERE {c} IS NULL) AS n_null,
   count(*) FILTER (WHERE {c} IS NOT NULL AND {_valid(c)} = '0') AS n_invalid,
   count(*) FILTER (WHERE {_valid(c)} <> '0') AS n_valid FROM claim_lines"""
     for c in _CODE_COLS
 )
 
-ORACLE_SQL["date_quality"] = "\nUNION ALL\n".join(
+EXPECTED_SQL["date_quality"] = "\nUNION ALL\n".join(
     f"""SELECT '{c}' AS column_name, count(*) AS n_lines, count(*) FILTER (WHERE {c} IS NULL) AS n_null,
   count(*) FILTER (WHERE substr({c}, 1, 8) = '11000101') AS n_placeholder,
   count(*) FILTER (WHERE {c} IS NOT NULL AND substr({c}, 1, 8) <> '11000101' AND {_day(f'substr({c}, 1, 8)')} IS NULL) AS n_invalid,
@@ -532,7 +532,7 @@ FROM claim_lines"""
 
 _PROC_NULL_TEXT = "[" + ", ".join(f"coalesce({c}, 'null')" for c in PROC_COLS) + "]"
 
-ORACLE_SQL["distinct_procedures"] = f"""SELECT claim_id, line_seq,
+EXPECTED_SQL["distinct_procedures"] = f"""SELECT claim_id, line_seq,
   list_transform(range(1, 11), lambda j: coalesce(list_filter(list_distinct_ordered, lambda x: x <> 'null')[j], '_no_data')) AS procs
 FROM (SELECT claim_id, line_seq,
         list_filter({_PROC_NULL_TEXT}, lambda x, i: list_position({_PROC_NULL_TEXT}, x) = i) AS list_distinct_ordered
@@ -540,7 +540,7 @@ FROM (SELECT claim_id, line_seq,
 
 _DIAG_LIST = "[" + ", ".join(DIAG_COLS) + "]"
 
-ORACLE_SQL["diagnosis_categories"] = f"""WITH cut AS (
+EXPECTED_SQL["diagnosis_categories"] = f"""WITH cut AS (
   SELECT claim_id, line_seq,
     list_transform(list_filter({_DIAG_LIST}, lambda x: x IS NOT NULL), lambda x: split_part(x, '.', 1)) AS cats
   FROM claim_lines),
@@ -554,7 +554,7 @@ SELECT claim_id, line_seq,
   list_transform(range(1, 11), lambda j: coalesce(list_filter(kept, lambda x: starts_with(x, '_E'))[j], '_no_data')) AS e_slots
 FROM firsts"""
 
-ORACLE_SQL["reformat_codes"] = f"""WITH v AS (SELECT DISTINCT unnest([{", ".join(PROC_COLS)}]) AS code FROM claim_lines)
+EXPECTED_SQL["reformat_codes"] = f"""WITH v AS (SELECT DISTINCT unnest([{", ".join(PROC_COLS)}]) AS code FROM claim_lines)
 SELECT code,
   CASE WHEN code IS NULL OR code = 'null' THEN 'no_data' ELSE regexp_replace(code, '^_', '') END AS no_underscore,
   CASE WHEN code IS NULL OR code = 'null' THEN 'no_data' ELSE replace(regexp_replace(code, '^_', ''), '.', '') END AS no_period,

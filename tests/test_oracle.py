@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from claimfeatures.plans import queries as Q
-from claimfeatures.plans.reference_sql import ORACLE_SQL
+from claimfeatures.plans.expected_sql import EXPECTED_SQL
 from tests.compare import compare_query
 from tests.conftest import data_dir, duck_for
 
@@ -21,8 +21,8 @@ def _con(scale: str):
 
 
 @pytest.mark.parametrize("scale", SCALES)
-@pytest.mark.parametrize("name", sorted(ORACLE_SQL))
+@pytest.mark.parametrize("name", sorted(EXPECTED_SQL))
 def test_matches_sql(spark, name, scale):
     df = getattr(Q, name)(spark, data_dir(scale))
-    ok, msg = compare_query(df, _con(scale), ORACLE_SQL[name])
+    ok, msg = compare_query(df, _con(scale), EXPECTED_SQL[name])
     assert ok, f"{name} at {scale}: {msg}"

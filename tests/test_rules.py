@@ -128,3 +128,16 @@ def test_split_agrees_with_normalize(spark):
     df = spark.createDataFrame([(s,) for s in sorted(spellings)], "v string")
     split_drg, _ = X.split_drg_severity(F.col("v"))
     assert df.filter(split_drg != X.normalize_drg(F.col("v"))).count() == 0
+
+
+def test_admission_key_variants(spark):
+    df = spark.createDataFrame(
+        [("M1", "C0000000000012345678901", "P1", "201503100830"), (None, "C1", "P1", "20150310"),
+         ("M1", "C1", None, "20150310"), ("", "C1", "P1", "2015")],
+        "m string, c string, p string, d string",
+    )
+    keys = [r[0] for r in df.select(X.admission_key(F.col("m"), F.col("c"), F.col("p"), F.col("d"), "X")).collect()]
+    assert keys == ["M1-P1-20150310X", "C1-P1-20150310X", None, "-P1-2015X"]
+    suffix = df.select(X.admission_key(F.lit(None).cast("string"), F.col("c"), F.col("p"), F.col("d"), "X", "claim_suffix"))
+    # Characters 12-22 (1-based) of the claim id.
+    assert suffix.first()[0] == "C0000000000012345678901"[11:22] + "-P1-20150310X"

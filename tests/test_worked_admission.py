@@ -73,3 +73,13 @@ def test_family_fallbacks(spark):
     assert (rows["_c3"]["drg_type"], rows["_c3"]["drg_weight"]) == ("_AP-DRG", None)
     none_master = {r["concept_id"]: r for r in pipeline.training_features(inputs(spark, lines, audits), CFG).collect()}
     assert (none_master["_c2"]["drg_type"], none_master["_c2"]["drg_weight"]) == ("_no_data", 1.0)
+
+
+def test_scoring_with_saved_baseline(spark):
+    """A saved payer mean fixes the cost ratio: with a mean of 3000 the
+    ratio is 2, which is at least every APR weight below 4, so severity 4."""
+    baseline = spark.createDataFrame([("X", 3000.0)], "payer string, mean_allowed double")
+    score = pipeline.scoring_features(
+        inputs(spark, LINES, [("C1", "APR-1")], DIAG_XW, (), MASTER, labelled=False), CFG, baseline=baseline
+    ).collect()[0]
+    assert (score["soi"], score["drg_weight"], score["gmlos"]) == ("_4", 4.0, 8.0)

@@ -49,3 +49,22 @@ def test_payer_median_is_a_middle_value(spark):
     n = len(values)
     rank = values.index(median) + 1
     assert abs(rank - n / 2) <= max(1, 0.001 * n) + values.count(median)
+
+
+def test_regrouping_is_bounded_per_group(spark):
+    """Code lists are cut by a per-group row limit applied on both sides of
+    the shuffle, never collected whole per claim."""
+    plan = _plan(queries.harmonize_codes(spark, data_dir("sf0.001")))
+    assert plan.count("WindowGroupLimit") >= 2
+
+
+def test_rollup_avoids_line_by_code_row_pairs(spark):
+    """The rollup joins lines to one row of code maxima per claim."""
+    from claimfeatures.operators import codes
+
+    d = data_dir("sf0.01")
+    stages = pipeline.build_stages(load_inputs(spark, d), DEFAULT_CONFIG)
+    per_claim = codes.claim_code_maxima(stages.code_rows)
+    assert per_claim.count() == per_claim.select("claim_id").distinct().count()
+    joined = stages.eligible.join(per_claim, "claim_id")
+    assert joined.count() == stages.eligible.count()

@@ -1,0 +1,41 @@
+"""Connected components of links between documents."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from claimfeatures.sources.tables import checkpointed
+
+
+def components(links: DataFrame) -> DataFrame:
+    """(node, component) for every node of ``links`` (a, b); a component is
+    named by its smallest node.
+
+    Alternates two steps until nothing changes: every node tells its larger
+    neighbours of its smallest one, then its smaller neighbours. The number of
+    rounds grows with the logarithm of a component's size, and each link is
+    one row of a join, so no task holds a component.
+    """
+    edges = checkpointed(links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("least")).filter("node <> least").distinct())
+    before = None
+    while True:
+        state = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("node", "least") % 1_000_003)).first()
+        if state == before:
+            return edges.select("node", F.col("least").alias("component")).union(
+                edges.select("least", F.col("least").alias("component")).distinct()
+            )
+        before = state
+        edges = checkpointed(_small_star(_large_star(edges)).distinct())
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    both = edges.union(edges.select("least", "node"))
+    lowest = both.groupBy("node").agg(F.least(F.col("node"), F.min("least")).alias("m"))
+    return both.filter("least > node").join(lowest, "node").select(F.col("least").alias("node"), F.col("m").alias("least"))
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    lowest = edges.groupBy("node").agg(F.min("least").alias("m"))
+    joined = edges.join(lowest, "node").filter("least <> m").select(F.col("least").alias("node"), F.col("m").alias("least"))
+    return joined.union(lowest.select("node", "m"))

@@ -18,6 +18,7 @@ from claimfeatures.llm import (
     packing,
     repeats,
     sharding,
+    text_likelihood,
     url_filter,
     web_archive,
 )
@@ -71,6 +72,11 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return language_id.identify_languages(read_table(spark, tables_dir, "documents"))
 
 
+def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely a language model trained on the corpus finds each document."""
+    return text_likelihood.text_likelihoods(read_table(spark, tables_dir, "documents"))
+
+
 def rank_file(folder: str | None = None) -> bytes:
     """The tokenizer's rank file, from ``folder`` or the one TOKENIZER_DIR names."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], RANK_FILE), "rb") as f:

@@ -25,10 +25,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each class of near copies."""
-    classes = near_duplicates.near_duplicate_classes(docs)
-    kept = classes.filter("doc_id = class_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """Keeps the document with the smallest id of each class of near copies.
+    Documents without an id are copies of nothing and stay; exact repeats of a
+    row go."""
+    classes = near_duplicates.near_duplicate_classes(docs.filter("doc_id is not null"))
+    copies = classes.filter("doc_id <> class_id").select("doc_id").distinct()
+    single = docs.join(copies, "doc_id", "left_anti").withColumn("_text", F.xxhash64("text"))
+    return single.dropDuplicates(["doc_id", "_text"]).drop("_text")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

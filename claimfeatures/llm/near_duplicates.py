@@ -174,7 +174,7 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     idf = shingle_weights(document_frequencies(comparable), comparable.count())
     signed = checkpointed(band_keys(comparable, idf))
     names = checkpointed(texts.drop("text"))
-    firsts = names.filter("text_name is not null").groupBy("text_name").agg(F.min("doc_id").alias("first"))
+    firsts = names.filter("text_name is not null and doc_id is not null").groupBy("text_name").agg(F.min("doc_id").alias("first"))
     # One row for each band of each different text.
     single = signed.join(firsts, "text_name").filter("doc_id = first").dropDuplicates(["doc_id"])
     keys = single.select("doc_id", F.explode("bands").alias("key"))
@@ -194,8 +194,13 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
             break
         links = links.union(found)
         classes = checkpointed(components(links))
-    grouped = names.join(firsts, "text_name", "left").join(classes, F.col("first") == F.col("node"), "left")
-    return grouped.select("doc_id", F.coalesce("component", "first", "doc_id").alias("class_id"))
+    alone = names.filter("text_name is null or doc_id is null").select("doc_id", F.col("doc_id").alias("class_id"))
+    grouped = (
+        names.filter("text_name is not null and doc_id is not null")
+        .join(firsts, "text_name")
+        .join(classes, F.col("first") == F.col("node"), "left")
+    )
+    return grouped.select("doc_id", F.coalesce("component", "first").alias("class_id")).union(alone)
 
 
 def _open_pairs(buckets: DataFrame, classes: DataFrame, turn: int) -> DataFrame:

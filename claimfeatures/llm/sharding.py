@@ -80,8 +80,11 @@ def _requests(placed: DataFrame) -> DataFrame:
     held = placed.filter("_link is not null").groupBy("_link", "shard").agg(F.count(F.lit(1)).alias("_n"))
     # Ties go to a shard that depends on the link, so they spread evenly.
     vote = F.max(F.struct("_n", F.xxhash64("_link", "shard").alias("tie"), "shard"))["shard"]
-    votes = held.groupBy("_link").agg(vote.alias("_vote"))
-    return placed.join(votes, "_link", "left").withColumn("target", F.coalesce("_vote", F.lit(-1))).drop("_vote")
+    votes = held.groupBy(F.col("_link").alias("_by")).agg(vote.alias("_vote"))
+    # Unlinked documents meet no vote; a key of their own spreads them over the tasks.
+    spread = placed.withColumn("_by", F.coalesce("_link", F.xxhash64("_node", F.lit("unlinked"))))
+    target = F.when(F.col("_link").isNotNull(), F.col("_vote")).otherwise(F.lit(-1))
+    return spread.join(votes, "_by", "left").withColumn("target", target).drop("_by", "_vote")
 
 
 def quotas(flows: dict[tuple[int, int], int], shards: int) -> tuple[dict, list]:

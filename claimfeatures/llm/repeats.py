@@ -31,6 +31,9 @@ PAIR_SPANS = (4, 6)
 CONTEXT = LONGEST_RUN + LONGEST_RUN + sum(PAIR_SPANS[:-1])
 CORE_WORDS = 2 * CONTEXT + PAIR_SPANS[-1]
 
+# Stands for a missing id, which counts as the last one.
+NO_ID = (1 << 63) - 1
+
 BLOCKS = "core long, block long, doc_id long, text_name long, first int, windows int"
 
 
@@ -152,7 +155,9 @@ def repeated_windows(texts: DataFrame) -> DataFrame:
     """
     found = window_blocks(texts)
     distinct = found.groupBy("core", "block").agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest"))
-    cores = distinct.groupBy("core").agg((F.count(F.lit(1)) > 1).alias("varied")).filter("varied")
+    # Counting by both ends lets Spark use one shuffle of the blocks for both tables.
+    varied = F.count(F.when(F.col("latest") >= F.col("earliest"), 1)) > 1
+    cores = distinct.groupBy("core").agg(varied.alias("varied")).filter("varied")
     # Of all blocks, few stand in two documents or share their core with another block.
     telling = distinct.join(cores, "core", "left").filter("latest > earliest or varied")
     seen = checkpointed(
@@ -188,17 +193,24 @@ def without_repeats(documents: DataFrame) -> DataFrame:
     named like an added one are replaced.
     """
     added = ("n_words", "n_removed", "kept_text")
-    kept = documents.select(*[c for c in documents.columns if c not in added])
-    last = F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1))
-    texts = kept.select(last.alias("doc_id"), F.xxhash64("text").alias("text_name"), "text")
+    names = [c for c in documents.columns if c not in added]
+    # The id travels as the key alone, so that a table of ids and texts is
+    # shuffled once for all joins.
+    keyed = documents.select(
+        F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("_order"),
+        F.xxhash64("text").alias("_name"),
+        *[c for c in names if c != "doc_id"],
+    )
+    texts = keyed.select(F.col("_order").alias("doc_id"), F.col("_name").alias("text_name"), "text")
     runs = (
         repeated_windows(texts)
         .groupBy(F.col("doc_id").alias("_order"), F.col("text_name").alias("_name"))
         .agg(F.collect_list(F.struct("first", "windows")).alias("_runs"))
     )
-    keyed = kept.withColumn("_order", last).withColumn("_name", F.xxhash64("text"))
+    doc_id = F.when(F.col("_order") != NO_ID, F.col("_order")).cast(documents.schema["doc_id"].dataType).alias("doc_id")
+    kept = keyed.select(*[doc_id if c == "doc_id" else c for c in names])
     listed = keyed.join(runs, ["_order", "_name"], "left").select(
-        *kept.columns, F.col("_runs.first").alias("_first"), F.col("_runs.windows").alias("_windows")
+        *[doc_id if c == "doc_id" else c for c in names], F.col("_runs.first").alias("_first"), F.col("_runs.windows").alias("_windows")
     )
     text = kept.columns.index("text")
     schema = StructType([

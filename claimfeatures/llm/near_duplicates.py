@@ -164,7 +164,7 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     Equal texts are one text from the start, so thousands of copies cost one
     comparison. In each band, texts with one key are compared with the first
     and the last of them. Where texts of different classes still share a key,
-    they are compared with another of them, until that finds no new link.
+    they are compared with two others of them, until that finds no new link.
 
     Null texts and null ids are copies of nothing. Empty texts are copies of
     each other. Repeated rows stay, and other columns are ignored.
@@ -183,16 +183,19 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     wanted = buckets.select("doc_id").distinct()
     compared = checkpointed(comparable.join(firsts, "text_name").filter("doc_id = first").join(wanted, "doc_id", "left_semi")
                             .select("doc_id", "text").dropDuplicates(["doc_id"]))
-    pairs = buckets.select(F.col("doc_id").alias("a"), F.explode(F.array("low", "high")).alias("b"))
-    links = checkpointed(similar_pairs(pairs.filter("a <> b").distinct(), compared, idf))
+    ends = buckets.select("doc_id", F.explode(F.array("low", "high")).alias("other"))
+    tested = checkpointed(_ordered(ends.filter("doc_id <> other")))
+    links = checkpointed(similar_pairs(tested, compared, idf))
     classes = checkpointed(components(links))
     turn = 0
     while True:
         turn += 1
-        found = checkpointed(similar_pairs(_open_pairs(buckets, classes, turn), compared, idf))
+        buckets = checkpointed(_mixed(buckets, classes))
+        pairs = checkpointed(_ordered(_open_pairs(buckets, turn)).join(tested, ["a", "b"], "left_anti"))
+        found = checkpointed(similar_pairs(pairs, compared, idf))
         if found.isEmpty():
             break
-        links = links.union(found)
+        tested, links = tested.union(pairs), links.union(found)
         classes = checkpointed(components(links))
     alone = names.filter("text_name is null or doc_id is null").select("doc_id", F.col("doc_id").alias("class_id"))
     grouped = (
@@ -203,17 +206,28 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     return grouped.select("doc_id", F.coalesce("component", "first").alias("class_id")).union(alone)
 
 
-def _open_pairs(buckets: DataFrame, classes: DataFrame, turn: int) -> DataFrame:
-    """Pairs (a, b) of different classes with a common key; b is one text of
-    the bucket, another one each turn."""
-    placed = buckets.join(classes, F.col("doc_id") == F.col("node"), "left").select(
-        "key", "doc_id", F.coalesce("component", "doc_id").alias("component")
-    )
-    chosen = F.min(F.struct(F.xxhash64("doc_id", F.lit(turn)).alias("order"), "doc_id", "component")).alias("chosen")
-    mixed = placed.groupBy("key").agg(chosen, F.min("component").alias("least"), F.max("component").alias("most"))
+def _ordered(pairs: DataFrame) -> DataFrame:
+    """Distinct pairs (a, b) with a > b of the columns doc_id and other."""
+    return pairs.select(F.greatest("doc_id", "other").alias("a"), F.least("doc_id", "other").alias("b")).distinct()
+
+
+def _mixed(buckets: DataFrame, classes: DataFrame) -> DataFrame:
+    """The buckets (key, doc_id) that still hold texts of different classes.
+    Classes only grow, so the others never need another look."""
+    placed = buckets.select("key", "doc_id").join(classes, F.col("doc_id") == F.col("node"), "left")
+    placed = placed.select("key", "doc_id", F.coalesce("component", "doc_id").alias("component"))
+    ends = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    return placed.join(ends.filter("low < high"), "key")
+
+
+def _open_pairs(buckets: DataFrame, turn: int) -> DataFrame:
+    """Texts of a bucket, each with two others of different classes that are
+    chosen anew each turn."""
+    order = F.struct(F.xxhash64("doc_id", F.lit(turn)).alias("order"), "doc_id", "component")
+    chosen = buckets.groupBy("key").agg(F.array(F.min(order), F.max(order)).alias("chosen"))
     return (
-        placed.join(mixed.filter("least < most"), "key")
+        buckets.join(chosen, "key")
+        .select("doc_id", "component", F.explode("chosen").alias("chosen"))
         .filter("component <> chosen.component")
-        .select(F.col("doc_id").alias("a"), F.col("chosen.doc_id").alias("b"))
-        .distinct()
+        .select("doc_id", F.col("chosen.doc_id").alias("other"))
     )

@@ -11,7 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.ml.feature import StringIndexer, TargetEncoder, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,7 +29,7 @@ NUMERIC = [
     "paid_to_billed_ratio",
     "cob",
 ]
-CATEGORICAL = ["drg_type", "soi", "gender", "lob", "par_code", "bill_type", "admit_month", "max_discharge_status"]
+CATEGORICAL = ["drg_type", "soi", "gender", "lob", "par_code", "bill_type", "admit_month", "max_discharge_status", "concept_id"]
 LABEL = "grossidamt"
 # The model fits log(1 + amount) with absolute loss: amounts are skewed and
 # grow with the allowed amount, and the median in log space is the median
@@ -44,7 +44,8 @@ class ModelParams:
     step_size: float = 0.05
     loss: str = "absolute"
     seed: int = 7
-    max_bins: int = 64
+    # Rows of the overall mean that each category's mean amount is mixed with.
+    smoothing: float = 20.0
 
 
 def _prepared(features: DataFrame) -> DataFrame:
@@ -54,7 +55,6 @@ def _prepared(features: DataFrame) -> DataFrame:
         for c in ("claim_amt_billed", "claim_amt_allowed", "claim_amt_paid")
     ]
     cols += [F.coalesce(F.col(c), F.lit("_no_data")).alias(c) for c in CATEGORICAL]
-    cols.append(F.coalesce(F.substring("concept_id", 1, 5), F.lit("_no_data")).alias("concept_kind"))
     extra = []
     if LABEL in features.columns:
         extra = [F.col(LABEL), F.log1p(F.greatest(F.col(LABEL), F.lit(0.0))).alias(TARGET)]
@@ -62,13 +62,17 @@ def _prepared(features: DataFrame) -> DataFrame:
 
 
 LOG_AMOUNTS = ["log_claim_amt_billed", "log_claim_amt_allowed", "log_claim_amt_paid"]
-INDEXED = CATEGORICAL + ["concept_kind"]
-
 
 def build_pipeline(params: ModelParams = ModelParams()) -> Pipeline:
-    indexed = [f"{c}_idx" for c in INDEXED]
-    indexer = StringIndexer(inputCols=INDEXED, outputCols=indexed, handleInvalid="keep")
-    assembler = VectorAssembler(inputCols=NUMERIC + LOG_AMOUNTS + indexed, outputCol="features")
+    """Each category becomes the mean target of its training rows, so a column
+    may have any number of values."""
+    indexed, encoded = [f"{c}_idx" for c in CATEGORICAL], [f"{c}_mean" for c in CATEGORICAL]
+    indexer = StringIndexer(inputCols=CATEGORICAL, outputCols=indexed, handleInvalid="keep")
+    encoder = TargetEncoder(
+        inputCols=indexed, outputCols=encoded, labelCol=TARGET, targetType="continuous",
+        handleInvalid="keep", smoothing=params.smoothing,
+    )
+    assembler = VectorAssembler(inputCols=NUMERIC + LOG_AMOUNTS + encoded, outputCol="features")
     gbt = GBTRegressor(
         featuresCol="features",
         labelCol=TARGET,
@@ -77,9 +81,8 @@ def build_pipeline(params: ModelParams = ModelParams()) -> Pipeline:
         stepSize=params.step_size,
         lossType=params.loss,
         seed=params.seed,
-        maxBins=params.max_bins,
     )
-    return Pipeline(stages=[indexer, assembler, gbt])
+    return Pipeline(stages=[indexer, encoder, assembler, gbt])
 
 
 def training_rows(training: DataFrame) -> DataFrame:

@@ -29,22 +29,10 @@ from claimfeatures.sources.tables import checkpointed
 
 # Unpivoted diagnosis positions: ordinary 1-25, admitting 26, external 27-36.
 ADMIT_POS = N_DIAGS + 1
-# A list spread into n slots needs at most n + 1 items (one empty item may
-# be dropped).
-ITEM_LIMIT = N_DIAGS + 1
-
 EXTERNAL_10 = ["V", "W", "X", "Y"]
 EXTERNAL_9 = ["E"]
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast hint only when ``df`` provably holds at most ``max_rows``
-    rows (checked with a bounded count); larger inputs are left to a
-    shuffle join."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 # ---------------------------------------------------------------- crosswalks
 
 
@@ -142,10 +130,9 @@ def reformat_procedure_rows(procs: DataFrame) -> DataFrame:
     return procs.withColumn("code", X.strip_procedure(F.col("code")))
 
 
-def translate(rows: DataFrame, collapsed: DataFrame, kind: str, max_rows: int) -> DataFrame:
+def translate(rows: DataFrame, collapsed: DataFrame, kind: str) -> DataFrame:
     """Attaches each code's ICD-9 targets; an unmapped code maps to itself."""
     xw = collapsed.filter(F.col("kind") == kind).select(F.col("icd10").alias("code"), F.col("targets").alias("xw_targets"))
-    xw = broadcast_if_small(xw, max_rows)
     return rows.join(xw, "code", "left").select(
         *[c for c in rows.columns],
         F.coalesce(F.col("xw_targets"), F.array(F.col("code"))).alias("targets"),
@@ -163,17 +150,18 @@ def _position_range(pos):
     )
 
 
-def leading_items(translated: DataFrame, ranged: bool) -> DataFrame:
-    """The first ``ITEM_LIMIT`` list items of each claim and range.
+def leading_items(translated: DataFrame, ranged: bool, slots: int) -> DataFrame:
+    """The list items of each claim and range that can reach its ``slots``.
 
     Identical (claim, position, code) rows are counted rather than kept, and
-    a per-group row limit keeps at most ``ITEM_LIMIT`` items per group, so
+    a per-group row limit keeps one item more than there are slots (an empty
+    one may be dropped), so
     the result is bounded whatever a claim's size. Items of the admitting
     range skip empty values, since only the first non-empty one is used.
     """
     rng = _position_range(F.col("pos")) if ranged else F.lit("p")
     counted = translated.groupBy("claim_id", "pos", "code", "targets").agg(F.count(F.lit(1)).alias("mult"))
-    reps = F.least(F.col("mult"), F.lit(ITEM_LIMIT)).cast("int")
+    reps = F.least(F.col("mult"), F.lit(slots + 1)).cast("int")
     items = counted.select(
         "claim_id",
         rng.alias("rng"),
@@ -182,7 +170,7 @@ def leading_items(translated: DataFrame, ranged: bool) -> DataFrame:
         F.posexplode(F.flatten(F.array_repeat(F.col("targets"), reps))).alias("idx", "item"),
     ).filter((F.col("rng") != "a") | (F.col("item") != ""))
     w = Window.partitionBy("claim_id", "rng").orderBy("pos", "code", "idx")
-    return items.withColumn("rn", F.row_number().over(w)).filter(F.col("rn") <= ITEM_LIMIT)
+    return items.withColumn("rn", F.row_number().over(w)).filter(F.col("rn") <= slots + 1)
 
 
 def _range_items(sorted_items, rng: str):
@@ -192,7 +180,7 @@ def _range_items(sorted_items, rng: str):
 def icd10_diagnosis_slots(diag_rows: DataFrame) -> DataFrame:
     """Per ICD-10 claim: 25 diagnosis slots, the admitting diagnosis and 10
     external-cause slots, all prefixed."""
-    lead = leading_items(diag_rows, ranged=True)
+    lead = leading_items(diag_rows, ranged=True, slots=N_DIAGS)
     grouped = lead.groupBy("claim_id").agg(F.sort_array(F.collect_list(F.struct("rng", "rn", "item"))).alias("s"))
     return grouped.select(
         "claim_id",
@@ -204,7 +192,7 @@ def icd10_diagnosis_slots(diag_rows: DataFrame) -> DataFrame:
 
 def icd10_procedure_slots(proc_rows: DataFrame) -> DataFrame:
     """Per ICD-10 claim: 25 prefixed procedure slots."""
-    lead = leading_items(proc_rows, ranged=False)
+    lead = leading_items(proc_rows, ranged=False, slots=N_PROCS)
     grouped = lead.groupBy("claim_id").agg(F.sort_array(F.collect_list(F.struct("rn", "item"))).alias("s"))
     return grouped.select(
         "claim_id",
@@ -240,7 +228,6 @@ def harmonize_codes(
     eligible: DataFrame,
     diag_crosswalk: DataFrame,
     proc_crosswalk: DataFrame,
-    max_broadcast_rows: int = 2_000_000,
 ) -> DataFrame:
     """One code row per ICD-10 claim and per ICD-9 code set of a claim.
 
@@ -253,8 +240,8 @@ def harmonize_codes(
     # ICD-10 procedures); the checkpoint computes them once.
     split = checkpointed(split_external_causes(code_sets(eligible)))
 
-    dx = translate(unpivot_diagnoses(split), collapsed, "diag", max_broadcast_rows)
-    px = translate(reformat_procedure_rows(unpivot_procedures(split)), collapsed, "proc", max_broadcast_rows)
+    dx = translate(unpivot_diagnoses(split), collapsed, "diag")
+    px = translate(reformat_procedure_rows(unpivot_procedures(split)), collapsed, "proc")
     icd10 = (
         icd10_diagnosis_slots(dx)
         .join(icd10_procedure_slots(px), "claim_id")

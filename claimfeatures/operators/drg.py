@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimfeatures.config import RunConfig
-from claimfeatures.operators.codes import broadcast_if_small
 from claimfeatures.sources.tables import checkpointed
 
 APR = "_APR-DRG"
@@ -66,7 +65,7 @@ def payer_median(rollup: DataFrame, accuracy: int = 10000) -> DataFrame:
 def relative_cost(rollup: DataFrame, baseline: DataFrame) -> DataFrame:
     """Adds ``cost_ratio``: allowed over the payer's APR mean, 1 without a
     mean. ``baseline`` may come from this batch or a saved training run."""
-    b = F.broadcast(baseline.select("payer", "mean_allowed"))
+    b = baseline.select("payer", "mean_allowed")
     joined = rollup.join(b, "payer", "left")
     ratio = F.when(F.col("mean_allowed").isNull(), F.lit(1.0)).otherwise(
         F.try_divide(F.col("allowed"), F.col("mean_allowed"))
@@ -84,9 +83,9 @@ def _lookup(pivot: DataFrame, prefix: str, sev: list[int]) -> DataFrame:
 def drg_weight_lookup(rollup: DataFrame, pivot: DataFrame, cfg: RunConfig) -> DataFrame:
     """Attaches MS severity-0, APR severity 1-4 and AP severity-0 weights and
     GMLOS by (DRG, edition). Left joins: row count is unchanged."""
-    ms = broadcast_if_small(_lookup(pivot, "ms", [0]), cfg.broadcast_max_rows)
-    apr = broadcast_if_small(_lookup(pivot, "apr", [1, 2, 3, 4]), cfg.broadcast_max_rows)
-    ap = broadcast_if_small(_lookup(pivot, "ap", [0]), cfg.broadcast_max_rows)
+    ms = _lookup(pivot, "ms", [0])
+    apr = _lookup(pivot, "apr", [1, 2, 3, 4])
+    ap = _lookup(pivot, "ap", [0])
     out = rollup.join(
         ms, (F.col("drg") == F.col("ms_drg")) & (F.col("ms_key") == F.col("ms_gk")), "left"
     ).drop("ms_drg", "ms_gk")

@@ -41,9 +41,7 @@ def build_stages(inputs: Inputs, cfg: RunConfig = DEFAULT_CONFIG, labelled: bool
     """
     lab = admissions.labelled_lines(inputs.claim_lines, inputs.audits, cfg, labelled)
     eligible = checkpointed(cleaning.eligible_lines(lab, cfg))
-    code_rows = codes.harmonize_codes(
-        eligible, inputs.diag_crosswalk, inputs.proc_crosswalk, cfg.broadcast_max_rows
-    )
+    code_rows = codes.harmonize_codes(eligible, inputs.diag_crosswalk, inputs.proc_crosswalk)
     rollup = admissions.rollup_admissions(eligible, codes.claim_code_maxima(code_rows))
     return Stages(lab, eligible, code_rows, rollup)
 

@@ -253,13 +253,13 @@ def collapse_crosswalk(spark: SparkSession, d: str) -> DataFrame:
 
 def translate_diagnoses(spark: SparkSession, d: str) -> DataFrame:
     """ICD-10 diagnoses with their ICD-9 targets."""
-    return codes.translate(unpivot_diagnoses(spark, d), collapse_crosswalk(spark, d), "diag", CFG.broadcast_max_rows)
+    return codes.translate(unpivot_diagnoses(spark, d), collapse_crosswalk(spark, d), "diag")
 
 
 def translate_procedures(spark: SparkSession, d: str) -> DataFrame:
     """ICD-10 procedures, reformatted, with their ICD-9 targets."""
     rows = codes.reformat_procedure_rows(unpivot_procedures(spark, d))
-    return codes.translate(rows, collapse_crosswalk(spark, d), "proc", CFG.broadcast_max_rows)
+    return codes.translate(rows, collapse_crosswalk(spark, d), "proc")
 
 
 def regroup_diagnoses(spark: SparkSession, d: str) -> DataFrame:
@@ -282,12 +282,20 @@ def regroup_procedures(spark: SparkSession, d: str) -> DataFrame:
 
 def spread_codes(spark: SparkSession, d: str) -> DataFrame:
     """A claim's diagnosis list laid out in 25 prefixed slots."""
-    return regroup_diagnoses(spark, d).select("claim_id", X.spread_codes(F.col("diag_list"), N_DIAGS).alias("slots"))
+    slots = F.coalesce("diags", X.spread_codes(F.array().cast("array<string>"), N_DIAGS))
+    return _diagnosis_slots(spark, d).select("claim_id", slots.alias("slots"))
 
 
 def first_code(spark: SparkSession, d: str) -> DataFrame:
     """A claim's admitting diagnosis list reduced to one prefixed code."""
-    return regroup_diagnoses(spark, d).select("claim_id", X.first_code(F.col("admit_list")).alias("diag_admit"))
+    first = F.coalesce("admit_diag", X.first_code(F.array().cast("array<string>")))
+    return _diagnosis_slots(spark, d).select("claim_id", first.alias("diag_admit"))
+
+
+def _diagnosis_slots(spark: SparkSession, d: str) -> DataFrame:
+    """Slots of every ICD-10 claim, taken from as many items as can fill them."""
+    rows = translate_diagnoses(spark, d)
+    return rows.select("claim_id").distinct().join(codes.icd10_diagnosis_slots(rows), "claim_id", "left")
 
 
 def harmonize_codes(spark: SparkSession, d: str) -> DataFrame:
@@ -594,7 +602,7 @@ def crosswalk_gaps(spark: SparkSession, d: str) -> DataFrame:
     )
     rows = dx.unionByName(px).filter(F.col("code") != "0")
     keys = collapse_crosswalk(spark, d).select("kind", F.col("icd10").alias("code"))
-    gaps = rows.join(codes.broadcast_if_small(keys, CFG.broadcast_max_rows), ["kind", "code"], "left_anti")
+    gaps = rows.join(keys, ["kind", "code"], "left_anti")
     per_claim = gaps.groupBy("kind", "code", "claim_id").agg(F.count(F.lit(1)).alias("n"))
     return per_claim.groupBy("kind", "code").agg(F.sum("n").alias("n_rows"), F.count(F.lit(1)).alias("n_claims"))
 
@@ -702,6 +710,7 @@ def audit_amount_model(spark: SparkSession, d: str) -> DataFrame:
     written as a score file. Model and score file go to a fresh folder under
     the session's checkpoint folder."""
     from claimfeatures.operators import amount_model as M
+    from claimfeatures.sources import jdbc
 
     work = T.work_dir(spark, "amount-model")
     # Boosting passes over its input many times; the checkpoint cuts the
@@ -709,5 +718,5 @@ def audit_amount_model(spark: SparkSession, d: str) -> DataFrame:
     training = T.checkpointed(M.training_rows(training_features(spark, d)))
     M.save(M.fit_rows(training), f"{work}/model")
     predictions = M.predict(M.load(f"{work}/model"), scoring_features(spark, d))
-    M.as_score_file(predictions, CFG.payer, SCORE_RUN_DATE).write.option("quote", "").csv(f"{work}/scores")
+    jdbc.write_score_file(M.as_score_file(predictions, CFG.payer, SCORE_RUN_DATE), f"{work}/scores")
     return predictions

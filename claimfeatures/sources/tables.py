@@ -56,10 +56,12 @@ def load_inputs(spark: SparkSession, tables_dir: str, labelled: bool = True) ->
 
 def checkpoint_base(spark: SparkSession) -> str:
     """The session's checkpoint folder (``spark.checkpoint.dir``). Only when
-    the session sets none (a local run) is one created under the system's
-    temporary folder and registered."""
+    a local run sets none is one created under the system's temporary folder
+    and registered; executors elsewhere could not reach that."""
     sc = spark.sparkContext
     base = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not base and not sc.master.startswith("local["):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not base:
         base = tempfile.mkdtemp(prefix="claimfeatures-")
     if not sc.getCheckpointDir():

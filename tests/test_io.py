@@ -92,3 +92,31 @@ def test_export_failure_hides_password(spark):
     with pytest.raises(jdbc.ExportError) as err:
         jdbc.export_scores(scores, "HPX", "20190108", conn, "staging")
     assert "s3cret-pw" not in str(err.value)
+
+
+def test_merge_keeps_the_final_table_when_a_probe_fails(spark, monkeypatch):
+    def scores(*rows):
+        return spark.createDataFrame([("HPX", "20190108", k, v) for k, v in rows], jdbc.SCORE_SCHEMA)
+
+    conn = jdbc.derby_connection(os.path.join(_scratch(), "db"))
+    jdbc.append_rows(scores(("a", 0.1), ("b", 0.2)), conn, "staging")
+    jdbc.merge_staged_scores(spark, conn, "staging", "final")
+    jdbc.append_rows(scores(("b", 0.5), ("b", 0.7), ("c", None)), conn, "staging")
+
+    def failing(*_):
+        raise jdbc.ExportError("made up for the test")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(jdbc, "table_exists", failing)
+        with pytest.raises(jdbc.ExportError):
+            jdbc.merge_staged_scores(spark, conn, "staging", "final")
+    assert jdbc.read_table(spark, conn, "final").count() == 2
+    merged = jdbc.merge_staged_scores(spark, conn, "staging", "final")
+    assert sorted((r["row_key"], r["score"]) for r in merged.collect()) == [("a", 0.1), ("b", 0.7), ("c", None)]
+
+
+def test_score_file_round_trip(spark):
+    rows = [("HPX", "20190108", "_M1_20150310##_APR-1", 0.25), ("HPX", "20190108", "k", None)]
+    path = os.path.join(_scratch(), "scores")
+    jdbc.write_score_file(spark.createDataFrame(rows, jdbc.SCORE_SCHEMA), path)
+    assert sorted(map(tuple, jdbc.read_score_file(spark, path).collect())) == sorted(rows)

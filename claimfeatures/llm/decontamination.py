@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, LongType, StringType, StructField, StructType
 
-from claimfeatures.llm.words import LETTERS_AND_DIGITS, Words, mix, slices, split_words
+from claimfeatures.llm.words import LETTERS_AND_DIGITS, Words, counted, mix, slices, split_words
 
 WINDOW_WORDS = 13
 # A document is contaminated when hit words make up at least this part of it.
@@ -107,7 +107,7 @@ class ItemAutomaton:
         """Runs of words that could hold a window: every two neighbours also
         stand together in an item (or every word in one, if an item is that
         short). The automaton needs to see nothing else."""
-        names = words.names
+        names, cuts = words.names, np.zeros(0, np.int64)
         if self.shortest > 1:
             good = self.pairs[_pair_places(names)]
             inner = words.bounds[1:-1]
@@ -116,8 +116,13 @@ class ItemAutomaton:
         else:
             at = np.minimum(np.searchsorted(self.words, names), len(self.words) - 1)
             good, least, more = self.words[at] == names, 1, 0
+            inner = counted(words.bounds[1:-1])[0]
+            inner = inner[(inner > 0) & (inner < len(names))]
+            cuts = inner[good[inner - 1] & good[inner]]
         change = np.diff(np.concatenate([[0], good.view(np.int8), [0]]))
-        starts, ends = np.flatnonzero(change == 1), np.flatnonzero(change == -1)
+        # A run also ends where its text does.
+        starts = np.sort(np.concatenate([np.flatnonzero(change == 1), cuts]))
+        ends = np.sort(np.concatenate([np.flatnonzero(change == -1), cuts]))
         long = ends - starts >= least
         return starts[long], ends[long] + more
 

@@ -24,8 +24,8 @@ from claimfeatures.llm.recurrent_model import RecurrentModel
 from claimfeatures.llm.words import BLANK_SEPARATED_FOLDED, counted, slices, split_words
 from claimfeatures.sources.tables import checkpointed
 
-# Most words whose counts are held by each task: 16 bytes each.
-HELD_WORDS = 1 << 20
+# Most words whose counts the driver and each task hold; the others are joined.
+HELD_WORDS = 1 << 18
 # Frequent words with a class of their own, the end of a text included.
 OWN_CLASSES = 64
 # The network learns from this many of the training texts; the counts cover all.

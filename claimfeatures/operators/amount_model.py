@@ -11,7 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import StringIndexer, TargetEncoder, VectorAssembler
+from pyspark.ml.feature import SQLTransformer, StringIndexer, TargetEncoder, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -72,7 +72,9 @@ def build_pipeline(params: ModelParams = ModelParams()) -> Pipeline:
         inputCols=indexed, outputCols=encoded, labelCol=TARGET, targetType="continuous",
         handleInvalid="keep", smoothing=params.smoothing,
     )
-    assembler = VectorAssembler(inputCols=NUMERIC + LOG_AMOUNTS + encoded, outputCol="features")
+    # A computed column is a plain number to the trees, not a category.
+    plain = SQLTransformer(statement="SELECT *, " + ", ".join(f"{c} + 0D AS {c}_value" for c in encoded) + " FROM __THIS__")
+    assembler = VectorAssembler(inputCols=NUMERIC + LOG_AMOUNTS + [f"{c}_value" for c in encoded], outputCol="features")
     gbt = GBTRegressor(
         featuresCol="features",
         labelCol=TARGET,
@@ -82,7 +84,7 @@ def build_pipeline(params: ModelParams = ModelParams()) -> Pipeline:
         lossType=params.loss,
         seed=params.seed,
     )
-    return Pipeline(stages=[indexer, encoder, assembler, gbt])
+    return Pipeline(stages=[indexer, encoder, plain, assembler, gbt])
 
 
 def training_rows(training: DataFrame) -> DataFrame:

@@ -15,9 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimfeatures.llm.components import components
+from claimfeatures.llm.components import components, written
 from claimfeatures.llm.words import counted, mix, shingles, slices, split_words
-from claimfeatures.sources.tables import checkpointed
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -143,7 +142,7 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, idf: np.ndarray, least: fl
             yield batch.select([0, 1]).filter(pa.array(alike, pa.bool_()))
 
     a = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
-    b = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
+    b = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")).join(pairs.select("b"), "b", "left_semi")
     joined = pairs.join(a, "a").join(b, "b").select("a", "b", "text_a", "text_b")
     return joined.mapInArrow(compare, "a long, b long")
 
@@ -172,31 +171,32 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     texts = documents.select(F.col("doc_id").cast("long"), F.unhex(F.md5("text")).alias("text_name"), "text")
     comparable = texts.filter("text is not null and doc_id is not null")
     idf = shingle_weights(document_frequencies(comparable), comparable.count())
-    signed = checkpointed(band_keys(comparable, idf))
-    names = checkpointed(texts.drop("text"))
+    names = written(texts.drop("text"))
     firsts = names.filter("text_name is not null and doc_id is not null").groupBy("text_name").agg(F.min("doc_id").alias("first"))
-    # One row for each band of each different text.
-    single = signed.join(firsts, "text_name").filter("doc_id = first").dropDuplicates(["doc_id"])
+    # One row of keys for each different text.
+    signed = band_keys(comparable, idf).join(firsts, "text_name").filter("doc_id = first")
+    single = written(signed.dropDuplicates(["doc_id"]).select("doc_id", "text_name", "bands"))
     keys = single.select("doc_id", F.explode("bands").alias("key"))
     shared = keys.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).filter("low < high")
-    buckets = checkpointed(keys.join(shared, "key"))
-    wanted = buckets.select("doc_id").distinct()
-    compared = checkpointed(comparable.join(firsts, "text_name").filter("doc_id = first").join(wanted, "doc_id", "left_semi")
-                            .select("doc_id", "text").dropDuplicates(["doc_id"]))
+    buckets = written(keys.join(shared, "key"))
+    wanted = written(single.select("doc_id", "text_name").join(buckets, "doc_id", "left_semi"))
+    compared = written(
+        comparable.join(wanted, ["doc_id", "text_name"], "left_semi").select("doc_id", "text").dropDuplicates(["doc_id"])
+    )
     ends = buckets.select("doc_id", F.explode(F.array("low", "high")).alias("other"))
-    tested = checkpointed(_ordered(ends.filter("doc_id <> other")))
-    links = checkpointed(similar_pairs(tested, compared, idf))
-    classes = checkpointed(components(links))
+    tested = written(_ordered(ends.filter("doc_id <> other")))
+    classes = written(components(similar_pairs(tested, compared, idf)))
     turn = 0
     while True:
         turn += 1
-        buckets = checkpointed(_mixed(buckets, classes))
-        pairs = checkpointed(_ordered(_open_pairs(buckets, turn)).join(tested, ["a", "b"], "left_anti"))
-        found = checkpointed(similar_pairs(pairs, compared, idf))
+        buckets = written(_mixed(buckets, classes))
+        pairs = written(_ordered(_open_pairs(buckets, turn)).join(tested, ["a", "b"], "left_anti"))
+        found = written(similar_pairs(pairs, compared, idf))
         if found.isEmpty():
             break
-        tested, links = tested.union(pairs), links.union(found)
-        classes = checkpointed(components(links))
+        tested = tested.union(pairs)
+        # Each class so far is a star around its smallest node.
+        classes = written(components(found.union(classes.select("node", "component"))))
     alone = names.filter("text_name is null or doc_id is null").select("doc_id", F.col("doc_id").alias("class_id"))
     grouped = (
         names.filter("text_name is not null and doc_id is not null")

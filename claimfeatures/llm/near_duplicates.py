@@ -23,6 +23,9 @@ SIMILARITY = 0.8
 # Two texts of similarity 0.8 share at least one of 12 bands of 3 samples with
 # a probability of 0.9997.
 BANDS, BAND_SAMPLES = 12, 3
+# Each turn looks at pairs of bands with these many distances between them; two
+# turns look at all pairs of bands.
+BAND_STEPS, LEAST_TURNS = 3, 2
 # Document frequencies are counted in this many cells by shingle name. A cell
 # adds the share of documents that its other shingles have, the same at every
 # size of the corpus, so only shingles that many documents share weigh less.
@@ -163,7 +166,8 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     Equal texts are one text from the start, so thousands of copies cost one
     comparison. In each band, texts with one key are compared with the first
     and the last of them. Where texts of different classes still share a key,
-    they are compared with two others of them, until that finds no new link.
+    those that share a second one too are compared with two others of them,
+    until that finds no new link.
 
     Null texts and null ids are copies of nothing. Empty texts are copies of
     each other. Repeated rows stay, and other columns are ignored.
@@ -179,24 +183,24 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     keys = single.select("doc_id", F.explode("bands").alias("key"))
     shared = keys.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).filter("low < high")
     buckets = written(keys.join(shared, "key"))
-    wanted = written(single.select("doc_id", "text_name").join(buckets, "doc_id", "left_semi"))
+    wanted = written(single.join(buckets, "doc_id", "left_semi"))
     compared = written(
         comparable.join(wanted, ["doc_id", "text_name"], "left_semi").select("doc_id", "text").dropDuplicates(["doc_id"])
     )
     ends = buckets.select("doc_id", F.explode(F.array("low", "high")).alias("other"))
     tested = written(_ordered(ends.filter("doc_id <> other")))
     classes = written(components(similar_pairs(tested, compared, idf)))
-    turn = 0
-    while True:
+    mixed = written(wanted.join(_mixed(buckets, classes), "doc_id", "left_semi").select("doc_id", "bands"))
+    turn, more = 0, True
+    while more or turn < LEAST_TURNS:
         turn += 1
-        buckets = written(_mixed(buckets, classes))
-        pairs = written(_ordered(_open_pairs(buckets, turn)).join(tested, ["a", "b"], "left_anti"))
+        pairs = written(_ordered(_open_pairs(mixed, classes, turn)).join(tested, ["a", "b"], "left_anti"))
         found = written(similar_pairs(pairs, compared, idf))
-        if found.isEmpty():
-            break
+        more = not found.isEmpty()
         tested = tested.union(pairs)
-        # Each class so far is a star around its smallest node.
-        classes = written(components(found.union(classes.select("node", "component"))))
+        if more:
+            # Each class so far is a star around its smallest node.
+            classes = written(components(found.union(classes.select("node", "component"))))
     alone = names.filter("text_name is null or doc_id is null").select("doc_id", F.col("doc_id").alias("class_id"))
     grouped = (
         names.filter("text_name is not null and doc_id is not null")
@@ -211,20 +215,32 @@ def _ordered(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.greatest("doc_id", "other").alias("a"), F.least("doc_id", "other").alias("b")).distinct()
 
 
+def _with_class(texts: DataFrame, classes: DataFrame) -> DataFrame:
+    placed = texts.join(classes, F.col("doc_id") == F.col("node"), "left")
+    return placed.select(*texts.columns, F.coalesce("component", "doc_id").alias("component"))
+
+
 def _mixed(buckets: DataFrame, classes: DataFrame) -> DataFrame:
-    """The buckets (key, doc_id) that still hold texts of different classes.
-    Classes only grow, so the others never need another look."""
-    placed = buckets.select("key", "doc_id").join(classes, F.col("doc_id") == F.col("node"), "left")
-    placed = placed.select("key", "doc_id", F.coalesce("component", "doc_id").alias("component"))
+    """The buckets (key, doc_id) that hold texts of different classes. Classes
+    only grow, so the others never need another look."""
+    placed = _with_class(buckets.select("key", "doc_id"), classes)
     ends = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     return placed.join(ends.filter("low < high"), "key")
 
 
-def _open_pairs(buckets: DataFrame, turn: int) -> DataFrame:
-    """Texts of a bucket, each with two others of different classes that are
-    chosen anew each turn."""
+def _open_pairs(texts: DataFrame, classes: DataFrame, turn: int) -> DataFrame:
+    """Texts that share two bands, each with two others of different classes.
+    The pairs of bands and the others are chosen anew each turn."""
+    steps = [(turn - 1) * BAND_STEPS + i + 1 for i in range(BAND_STEPS)]
+    two = [F.xxhash64(F.lit(i), F.lit(step), F.col("bands")[i], F.col("bands")[(i + step) % BANDS]) for step in steps for i in range(BANDS)]
+    buckets = _with_class(texts, classes).select("doc_id", "component", F.explode(F.array(*two)).alias("key"))
     order = F.struct(F.xxhash64("doc_id", F.lit(turn)).alias("order"), "doc_id", "component")
-    chosen = buckets.groupBy("key").agg(F.array(F.min(order), F.max(order)).alias("chosen"))
+    chosen = (
+        buckets.groupBy("key")
+        .agg(F.array(F.min(order), F.max(order)).alias("chosen"), F.min("component").alias("low"), F.max("component").alias("high"))
+        .filter("low < high")
+        .select("key", "chosen")
+    )
     return (
         buckets.join(chosen, "key")
         .select("doc_id", "component", F.explode("chosen").alias("chosen"))

@@ -2,8 +2,9 @@
 
 Improved consistent weighted sampling draws shingles of each text so that two
 texts draw the same one with a probability equal to their weighted Jaccard
-similarity. Bands of samples bring similar texts together; the similarity of
-each pair found so is then computed from the texts.
+similarity. Bands of samples bring similar texts together. Where a band also
+holds texts that are not similar, the rarest shingles of each text tell which
+pairs can be. The similarity of each pair found so is computed from the texts.
 """
 
 from __future__ import annotations
@@ -23,14 +24,15 @@ SIMILARITY = 0.8
 # Two texts of similarity 0.8 share at least one of 12 bands of 3 samples with
 # a probability of 0.9997.
 BANDS, BAND_SAMPLES = 12, 3
-# Each turn looks at pairs of bands with these many distances between them; two
-# turns look at all pairs of bands.
-BAND_STEPS, LEAST_TURNS = 3, 2
 # Document frequencies are counted in this many cells by shingle name. A cell
 # adds the share of documents that its other shingles have, the same at every
 # size of the corpus, so only shingles that many documents share weigh less.
-CELLS = 1 << 16
+CELL_BITS = 16
+# Rare shingles are told from common ones by counts in more cells.
+ORDER_BITS = 18
 _POOL = 1 << 16
+# Keeps pairs at the very threshold when sums are rounded.
+_SLACK = 1 - 1e-9
 
 
 def shingle_weights(frequencies: np.ndarray, documents: int) -> np.ndarray:
@@ -38,28 +40,28 @@ def shingle_weights(frequencies: np.ndarray, documents: int) -> np.ndarray:
     return (1 + np.log((documents + 1) / (np.minimum(frequencies, documents) + 1))).astype(np.float32)
 
 
-def document_frequencies(texts: DataFrame) -> np.ndarray:
-    """Documents for each cell of shingle names, counted over all ``texts``."""
+def document_frequencies(texts: DataFrame, bits: int = CELL_BITS) -> np.ndarray:
+    """Documents for each of 2**bits cells of shingle names, counted over all ``texts``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(CELLS, np.int64)
+        total = np.zeros(1 << bits, np.int64)
         for batch in batches:
             for low, high in slices(batch.column(0)):
                 names, bounds = shingles(split_words(batch.column(0).slice(low, high - low)), SHINGLE_WORDS)
                 for a, b in zip(bounds[:-1], bounds[1:]):
-                    total += 0 if a == b else np.bincount(_cell(counted(names[a:b])[0]), minlength=CELLS)
+                    np.add.at(total, _cell(counted(names[a:b])[0], bits), 1)
         cells = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(total[cells])], names=["cell", "n"])
 
     sums = texts.select("text").mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n"))
-    frequencies = np.zeros(CELLS, np.int64)
+    frequencies = np.zeros(1 << bits, np.int64)
     for cell, n in sums.collect():
         frequencies[cell] = n
     return frequencies
 
 
-def _cell(names: np.ndarray) -> np.ndarray:
-    return (names >> np.uint64(48)).astype(np.int64)
+def _cell(names: np.ndarray, bits: int = CELL_BITS) -> np.ndarray:
+    return (names >> np.uint64(64 - bits)).astype(np.int64)
 
 
 class Sampler:
@@ -158,6 +160,61 @@ def _similarity(one: tuple[np.ndarray, np.ndarray], two: tuple[np.ndarray, np.nd
     return float(shared / (one[1].sum() + two[1].sum() - shared))
 
 
+def rarest_shingles(texts: DataFrame, idf: np.ndarray, least: float = SIMILARITY) -> DataFrame:
+    """The shingles of each text that can be the rarest one it has in common
+    with a similar text.
+
+    Similar texts have at least ``least`` of each one's weight in common, so
+    the rarest common shingle and all after it in the order of rarity weigh as
+    much: ``rest``, out of the text's ``total``. In the lighter text of a pair
+    they weigh more; its shingles for that are marked ``light``.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast((idf, document_frequencies(texts, ORDER_BITS)))
+    fields = [("doc_id", pa.int64()), ("component", pa.int64()), ("key", pa.int64()), ("rest", pa.float64()), ("total", pa.float64()), ("light", pa.bool_())]
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        weight, frequency = shared.value
+        for batch in batches:
+            for low, high in slices(batch.column(2)):
+                names, bounds = shingles(split_words(batch.column(2).slice(low, high - low)), SHINGLE_WORDS)
+                chosen = []
+                for a, b in zip(bounds[:-1], bounds[1:]):
+                    own, times = counted(names[a:b])
+                    order = np.lexsort((own, frequency[_cell(own, ORDER_BITS)]))
+                    rest = np.cumsum((times * weight[_cell(own)])[order][::-1])[::-1]
+                    n = np.count_nonzero(rest >= _SLACK * least * rest[:1])
+                    chosen.append((own[order[:n]].view(np.int64), rest[:n], np.repeat(rest[:1], n)))
+                owner = pa.array(np.repeat(np.arange(low, high), [len(c[0]) for c in chosen]))
+                keys, rest, total = (np.concatenate(c) for c in zip(*chosen))
+                light = rest >= _SLACK * 2 * least / (1 + least) * total
+                columns = [batch.column(0).take(owner), batch.column(1).take(owner), *map(pa.array, (keys, rest, total, light))]
+                yield pa.RecordBatch.from_arrays(columns, schema=pa.schema(fields))
+
+    return texts.select("doc_id", "component", "text").mapInArrow(
+        choose, "doc_id long, component long, key long, rest double, total double, light boolean"
+    )
+
+
+def possible_pairs(texts: DataFrame, idf: np.ndarray, least: float = SIMILARITY) -> DataFrame:
+    """(a, b) with a > b: all pairs of ``texts`` (doc_id, component, text) of
+    different components that can have a similarity of at least ``least``."""
+    rare = written(rarest_shingles(texts, idf, least))
+    # Most texts of a shingle are often of one component; they do not meet each other.
+    sizes = rare.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n"))
+    main = sizes.groupBy("key").agg(F.max_by("component", "n").alias("main"), F.count(F.lit(1)).alias("components"))
+    several = written(rare.join(main.filter("components > 1"), "key").withColumn("inside", F.expr("component = main")))
+    meets = F.when(F.col("inside"), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))
+    one = several.filter("light").select("key", "doc_id", "component", "rest", "total", F.explode(meets).alias("inside")).alias("one")
+    common = F.least("one.rest", "two.rest") >= _SLACK * least / (1 + least) * (F.col("one.total") + F.col("two.total"))
+    met = one.join(
+        several.alias("two"),
+        F.expr("one.key = two.key and one.inside = two.inside and one.component <> two.component")
+        & F.expr("(one.total < two.total or one.total = two.total and one.doc_id < two.doc_id)")
+        & common,
+    )
+    return _ordered(met.select("one.doc_id", F.col("two.doc_id").alias("other")))
+
+
 def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     """(doc_id, class_id) for each row: documents with equal ``class_id`` are
     copies of each other, directly or through others. A class is named by its
@@ -166,8 +223,7 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     Equal texts are one text from the start, so thousands of copies cost one
     comparison. In each band, texts with one key are compared with the first
     and the last of them. Where texts of different classes still share a key,
-    those that share a second one too are compared with two others of them,
-    until that finds no new link.
+    all pairs of them that can be similar are compared.
 
     Null texts and null ids are copies of nothing. Empty texts are copies of
     each other. Repeated rows stay, and other columns are ignored.
@@ -190,17 +246,10 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     ends = buckets.select("doc_id", F.explode(F.array("low", "high")).alias("other"))
     tested = written(_ordered(ends.filter("doc_id <> other")))
     classes = written(components(similar_pairs(tested, compared, idf)))
-    mixed = written(wanted.join(_mixed(buckets, classes), "doc_id", "left_semi").select("doc_id", "bands"))
-    turn, more = 0, True
-    while more or turn < LEAST_TURNS:
-        turn += 1
-        pairs = written(_ordered(_open_pairs(mixed, classes, turn)).join(tested, ["a", "b"], "left_anti"))
-        found = written(similar_pairs(pairs, compared, idf))
-        more = not found.isEmpty()
-        tested = tested.union(pairs)
-        if more:
-            # Each class so far is a star around its smallest node.
-            classes = written(components(found.union(classes.select("node", "component"))))
+    mixed = _with_class(compared.join(_mixed(buckets, classes), "doc_id", "left_semi"), classes)
+    pairs = written(possible_pairs(written(mixed), idf).join(tested, ["a", "b"], "left_anti"))
+    # Each class so far is a star around its smallest node.
+    classes = written(components(similar_pairs(pairs, compared, idf).union(classes.select("node", "component"))))
     alone = names.filter("text_name is null or doc_id is null").select("doc_id", F.col("doc_id").alias("class_id"))
     grouped = (
         names.filter("text_name is not null and doc_id is not null")
@@ -226,24 +275,3 @@ def _mixed(buckets: DataFrame, classes: DataFrame) -> DataFrame:
     placed = _with_class(buckets.select("key", "doc_id"), classes)
     ends = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     return placed.join(ends.filter("low < high"), "key")
-
-
-def _open_pairs(texts: DataFrame, classes: DataFrame, turn: int) -> DataFrame:
-    """Texts that share two bands, each with two others of different classes.
-    The pairs of bands and the others are chosen anew each turn."""
-    steps = [(turn - 1) * BAND_STEPS + i + 1 for i in range(BAND_STEPS)]
-    two = [F.xxhash64(F.lit(i), F.lit(step), F.col("bands")[i], F.col("bands")[(i + step) % BANDS]) for step in steps for i in range(BANDS)]
-    buckets = _with_class(texts, classes).select("doc_id", "component", F.explode(F.array(*two)).alias("key"))
-    order = F.struct(F.xxhash64("doc_id", F.lit(turn)).alias("order"), "doc_id", "component")
-    chosen = (
-        buckets.groupBy("key")
-        .agg(F.array(F.min(order), F.max(order)).alias("chosen"), F.min("component").alias("low"), F.max("component").alias("high"))
-        .filter("low < high")
-        .select("key", "chosen")
-    )
-    return (
-        buckets.join(chosen, "key")
-        .select("doc_id", "component", F.explode("chosen").alias("chosen"))
-        .filter("component <> chosen.component")
-        .select("doc_id", F.col("chosen.doc_id").alias("other"))
-    )

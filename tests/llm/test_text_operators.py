@@ -123,6 +123,20 @@ def test_near_copies_share_a_class(spark):
     assert {r.doc_id: r.class_id for r in rows} == dict(enumerate(origin))
 
 
+def test_near_copies_are_found_among_texts_with_a_long_common_part(spark):
+    draw = random.Random(8)
+    word = lambda: "".join(draw.choice("abcdefgh") for _ in range(6))
+    common = [word() for _ in range(600)]
+    texts = []
+    for _ in range(300):
+        own = [word() for _ in range(16)]
+        texts += [" ".join(common + own), " ".join(common + own[:5] + [word()] + own[6:])]
+    order = draw.sample(range(600), 600)
+    expected = {i: min(order.index(k), order.index(k ^ 1)) for i, k in enumerate(order)}
+    rows = near_duplicates.near_duplicate_classes(documents(spark, [texts[k] for k in order])).collect()
+    assert {r.doc_id: r.class_id for r in rows} == expected
+
+
 def test_shards_are_even_and_keep_equal_texts(spark):
     texts = ([f"text {i // 3}" for i in range(300)] + [None] * 9 + ["hot"] * 150 + [f"own {i}" for i in range(341)])
     rows = sharding.shard_documents(documents(spark, texts)).collect()

@@ -62,11 +62,14 @@ class RecurrentModel:
         """One pass of backpropagation truncated at the windows, with Adam steps."""
         first = {k: np.zeros_like(v) for k, v in self.weights.items()}
         second = {k: np.zeros_like(v) for k, v in self.weights.items()}
-        steps = 0
+        steps = most = 0
         for _, read, target, valid, state in _windows(classes, bounds, lanes, len(self.weights["input"]) - 1, self.hidden):
             steps += 1
+            # The last windows hold few texts; their tokens count no more than others.
+            most = max(most, valid.sum())
+            part = np.float32(valid.sum() / most)
             for key, slope in self._slopes(read, target, valid, state).items():
-                np.clip(slope, -1, 1, out=slope)
+                slope = part * np.clip(slope, -1, 1)
                 first[key] += 0.1 * (slope - first[key])
                 second[key] += 0.01 * (slope * slope - second[key])
                 scale = rate * np.sqrt(1 - 0.99**steps) / (1 - 0.9**steps)
@@ -74,32 +77,40 @@ class RecurrentModel:
 
     def _slopes(self, read, target, valid, state) -> dict[str, np.ndarray]:
         """Gradients over one window; ``state`` moves to the window's end."""
-        w, n, rows = self.weights, self.hidden, np.arange(len(read))
-        slopes = {k: np.zeros_like(v) for k, v in w.items()}
-        memory, errors = [], []
-        share = 1 / max(1, valid.sum())
-        for t in range(target.shape[1]):
-            after, held = self.step(state, read[:, t])
-            error = np.exp(self.log_probabilities(after))
-            error[rows, target[:, t]] -= 1
-            error *= (valid[:, t] * share)[:, None].astype(np.float32)
-            slopes["output"] += after.T @ error
-            slopes["output_bias"] += error.sum(axis=0)
+        w, n, steps = self.weights, self.hidden, target.shape[1]
+        memory, after, now = [], [], state.copy()
+        for t in range(steps):
+            now, held = self.step(now, read[:, t])
             memory.append(held)
-            errors.append(error @ w["output"].T)
-            state[:] = after
-        back = np.zeros_like(state)
-        for (before, seen, gates, new, kept), error in zip(reversed(memory), reversed(errors)):
-            back = back + error
+            after.append(now)
+        state[:] = now
+        reached = np.concatenate(after)
+        error = np.exp(self.log_probabilities(reached))
+        error[np.arange(len(error)), target.T.ravel()] -= 1
+        error *= (valid.T.ravel() / max(1, valid.sum()))[:, None].astype(np.float32)
+        errors = np.split(error @ w["output"].T, steps)
+        to_input, to_states, back = [None] * steps, [None] * steps, np.zeros_like(state)
+        for t in reversed(range(steps)):
+            before, _, gates, new, kept = memory[t]
+            back = back + errors[t]
             update, reset = gates[:, :n], gates[:, n:]
             to_new = back * (1 - update) * (1 - new * new)
             to_gates = np.concatenate([back * (before - new), to_new * kept], axis=1) * gates * (1 - gates)
-            to_state = np.concatenate([to_gates, to_new * reset], axis=1)
-            np.add.at(slopes["input"], seen, np.concatenate([to_gates, to_new], axis=1))
-            slopes["state"] += before.T @ to_state
-            slopes["state_bias"] += to_state.sum(axis=0)
-            back = back * update + to_state @ w["state"].T
-        return slopes
+            to_input[t] = np.concatenate([to_gates, to_new], axis=1)
+            to_states[t] = np.concatenate([to_gates, to_new * reset], axis=1)
+            back = back * update + to_states[t] @ w["state"].T
+        to_state, seen = np.concatenate(to_states), read.T.ravel().astype(np.int16)
+        order = np.argsort(seen, kind="stable")
+        first = np.flatnonzero(np.diff(seen[order], prepend=-1))
+        given = np.zeros_like(w["input"])
+        given[seen[order[first]]] = np.add.reduceat(np.concatenate(to_input)[order], first)
+        return {
+            "input": given,
+            "state": np.concatenate([m[0] for m in memory]).T @ to_state,
+            "state_bias": to_state.sum(axis=0),
+            "output": reached.T @ error,
+            "output_bias": error.sum(axis=0),
+        }
 
 
 def _windows(classes, bounds, lanes, start, hidden):

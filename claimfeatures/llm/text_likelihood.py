@@ -11,6 +11,7 @@ most frequent words only; all others meet their counts in a join.
 
 from __future__ import annotations
 
+import copy
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,8 +29,10 @@ from claimfeatures.sources.tables import checkpointed
 HELD_WORDS = 1 << 18
 # Frequent words with a class of their own, the end of a text included.
 OWN_CLASSES = 64
-# The network learns from this many of the training texts; the counts cover all.
-LEARNT_TEXTS = 1000
+# The network learns from this many of the training texts first, then from all,
+# in smaller steps.
+FIRST_TEXTS = 1000
+FIRST_RATE, RATE = 0.01, 0.003
 # Tokens scored side by side, which bounds a task's memory.
 SCORED_TOKENS = 1 << 22
 SMOOTHING = 0.1
@@ -128,25 +131,56 @@ class Vocabulary:
 
 
 def learn(texts: DataFrame, vocabulary: Vocabulary) -> RecurrentModel:
-    """A network trained on LEARNT_TEXTS of ``texts``, chosen by a hash of their ids."""
-    shared = texts.sparkSession.sparkContext.broadcast(vocabulary)
+    """A network trained on all ``texts``.
+
+    FIRST_TEXTS of them, chosen by a hash of their ids, give the weights that
+    all tasks start from. Each task then learns from all texts of its
+    partition, and the weights are averaged by the tokens they were learnt from.
+    """
+    first = texts.orderBy(F.xxhash64("doc_id"), "doc_id").limit(FIRST_TEXTS).coalesce(1)
+    return _averaged(texts, vocabulary, _averaged(first, vocabulary, RecurrentModel(OWN_CLASSES + ENDINGS), FIRST_RATE), RATE)
+
+
+def _averaged(texts: DataFrame, vocabulary: Vocabulary, start: RecurrentModel, rate: float) -> RecurrentModel:
+    """The mean of the networks that the partitions of ``texts`` make of ``start``."""
+    shared = texts.sparkSession.sparkContext.broadcast((vocabulary, start))
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, classes, sizes = RecurrentModel(OWN_CLASSES + ENDINGS), [], []
+        words, model = shared.value
+        # Tasks of one worker share what was broadcast.
+        model = copy.deepcopy(model)
+        classes, sizes, size, learnt = [], [], 0, 0
+
+        def take() -> None:
+            nonlocal classes, sizes, size, learnt
+            bounds = np.concatenate([[0], np.cumsum(np.concatenate(sizes))])
+            # More texts side by side take less time, but few texts then give few steps.
+            model.learn(np.concatenate(classes), bounds, lanes=min(256, max(64, len(bounds) // 32)), rate=rate)
+            classes, sizes, size, learnt = [], [], 0, learnt + size
+
         for batch in batches:
             for low, high in slices(batch.column(0)):
                 names, endings, bounds = tokens(batch.column(0).slice(low, high - low))
-                classes.append(shared.value.find(names, endings)[1])
+                classes.append(words.find(names, endings)[1])
                 sizes.append(np.diff(bounds))
-        if classes:
-            model.learn(np.concatenate(classes), np.concatenate([[0], np.cumsum(np.concatenate(sizes))]))
-        keys = list(model.weights)
-        yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array([model.weights[k].tobytes() for k in keys])], names=["key", "value"])
-
-    chosen = texts.orderBy(F.xxhash64("doc_id"), "doc_id").limit(LEARNT_TEXTS).select("text")
-    model = RecurrentModel(OWN_CLASSES + ENDINGS)
-    for key, value in chosen.coalesce(1).mapInArrow(train, "key string, value binary").collect():
-        model.weights[key] = np.frombuffer(value, np.float32).reshape(model.weights[key].shape)
+                size += len(names)
+                if size > SCORED_TOKENS:
+                    take()
+        if size:
+            take()
+        if learnt:
+            flat = np.concatenate([w.ravel() for w in model.weights.values()]).astype(np.float64)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.arange(len(flat))), pa.array(flat * learnt), pa.array(np.full(len(flat), learnt))], names=["place", "value", "n"]
+            )
+
+    found = texts.select("text").mapInArrow(train, "place long, value double, n long")
+    means = found.groupBy("place").agg((F.sum("value") / F.sum("n")).alias("value")).toPandas().sort_values("place")["value"].to_numpy()
+    model = copy.deepcopy(start)
+    if len(means):
+        ends = np.cumsum([w.size for w in model.weights.values()])[:-1]
+        for (key, old), new in zip(start.weights.items(), np.split(means.astype(np.float32), ends)):
+            model.weights[key] = new.reshape(old.shape)
     return model
 
 

@@ -15,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimfeatures.llm import (
-    decontamination, fingerprints, language_id, near_duplicates, packing, repeats, sharding, text_likelihood,
+    decontamination, fingerprints, language_id, near_duplicates, packing, recurrent_model, repeats, sharding, text_likelihood,
 )
 from claimfeatures.llm.jobs import rank_file
 
@@ -173,6 +173,41 @@ def test_the_model_beats_single_words_on_held_out_texts(spark):
     assert sum(r.score for r in held) > sum(r.base_score for r in held)
 
 
+def test_the_network_learns_from_all_texts(spark, monkeypatch):
+    monkeypatch.setattr(text_likelihood, "FIRST_TEXTS", 5)
+    texts = [f"{'ab'[i % 2]} c d " * 40 for i in range(200)]
+    table = documents(spark, texts)
+    chosen = {r.doc_id for r in table.orderBy(F.xxhash64("doc_id"), "doc_id").limit(5).collect()}
+    # The same word counts, with another order of words outside the first texts.
+    other = documents(spark, [t if i in chosen else " ".join(sorted(t.split())) for i, t in enumerate(texts)])
+    vocabulary = text_likelihood.Vocabulary(text_likelihood.word_counts(table))
+    one, two = (text_likelihood.learn(t, vocabulary).weights for t in (table, other))
+    assert np.abs(one["state"] - two["state"]).max() > 1e-3
+
+
+def test_slopes_of_the_network():
+    model = recurrent_model.RecurrentModel(5, hidden=3)
+    model.weights = {k: v.astype(np.float64) for k, v in model.weights.items()}
+    draw = np.random.default_rng(1)
+    read, target, valid = draw.integers(0, 6, (4, 7)), draw.integers(0, 5, (4, 7)), draw.random((4, 7)) < 0.8
+
+    def loss():
+        state, total = np.zeros((4, 3)), 0
+        for t in range(7):
+            state, _ = model.step(state, read[:, t])
+            total -= (model.log_probabilities(state)[np.arange(4), target[:, t]] * valid[:, t]).sum()
+        return total / valid.sum()
+
+    for key, slope in model._slopes(read, target, valid, np.zeros((4, 3))).items():
+        for at in np.ndindex(slope.shape):
+            kept = model.weights[key][at]
+            model.weights[key][at] = kept + 1e-5
+            above = loss()
+            model.weights[key][at] = kept - 1e-5
+            assert abs((above - loss()) / 2e-5 - slope[at]) < 1e-6
+            model.weights[key][at] = kept
+
+
 def test_held_out_languages(spark):
     path = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet")
     table = spark.read.parquet(path)

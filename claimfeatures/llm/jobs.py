@@ -12,7 +12,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from claimfeatures.llm import (
+    bpe,
     decontamination,
+    divergence,
     language_id,
     near_duplicates,
     packing,
@@ -77,6 +79,16 @@ def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
     return text_likelihood.text_likelihoods(read_table(spark, tables_dir, "documents"))
 
 
+def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document turned into token ids and back."""
+    return bpe.round_trip(read_table(spark, tables_dir, "documents"), bpe.Vocabulary.read(bpe.vocabulary_path()))
+
+
+def source_distances(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far apart the sources of each language are, and by which terms."""
+    return divergence.source_divergence(read_table(spark, tables_dir, "documents"))
+
+
 def rank_file(folder: str | None = None) -> bytes:
     """The tokenizer's rank file, from ``folder`` or the one TOKENIZER_DIR names."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], RANK_FILE), "rb") as f:

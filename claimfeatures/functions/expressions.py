@@ -280,17 +280,18 @@ def code_token(code: Column, null_as_no_data: bool = False) -> Column:
 # ---------------------------------------------------------------- dates
 
 
-def valid_day(day8: Column) -> Column:
+def real_day(day8: Column) -> Column:
     """The date of an 8-character ``yyyyMMdd`` text, or null when it is not
-    8 digits, not a calendar day, year 0000 or the placeholder 11000101."""
-    ok = (
-        whole_match(day8, "[0-9]{8}")
-        & (F.substring(day8, 1, 4) != "0000")
-        & (day8 != "11000101")
-    )
+    8 digits, not a calendar day or of year 0000."""
+    ok = whole_match(day8, "[0-9]{8}") & (F.substring(day8, 1, 4) != "0000")
     return F.when(ok, F.try_to_date(day8, "yyyyMMdd"))
 
 
+def valid_day(day8: Column) -> Column:
+    """``real_day``, or null for the placeholder 11000101."""
+    return F.when(day8 != "11000101", real_day(day8))
+
+
 def day_span(end8: Column, start8: Column, divisor: float = 1.0) -> Column:
     """Days from ``start8`` to ``end8`` divided by ``divisor``, rounded up;
     0 when either date is missing or invalid."""

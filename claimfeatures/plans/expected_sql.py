@@ -561,3 +561,93 @@ SELECT code,
   CASE WHEN contains(code, '.') THEN code WHEN length(code) IN (3, 4) THEN substr(code, 1, 2) || '.' || substr(code, 3) ELSE code END
     AS with_period
 FROM v"""
+
+EXPECTED_SQL["readmissions"] = r"""WITH days AS (
+  SELECT member_id, provider_id, claim_amount,
+    CASE WHEN regexp_matches(admit_date, '^[0-9]{8}') AND admit_date NOT LIKE '0000%' THEN try_strptime(substr(admit_date, 1, 8), '%Y%m%d')::DATE END AS a,
+    CASE WHEN regexp_matches(discharge_date, '^[0-9]{8}') AND discharge_date NOT LIKE '0000%' THEN try_strptime(substr(discharge_date, 1, 8), '%Y%m%d')::DATE END AS z
+  FROM claim_lines WHERE member_id IS NOT NULL AND provider_id IS NOT NULL),
+stays AS (
+  SELECT member_id, provider_id, a, max(z) AS z, max(claim_amount) AS allowed FROM days WHERE z >= a GROUP BY ALL)
+SELECT s.member_id, s.provider_id, s.a AS admit_date, s.z AS discharge_date, s.allowed,
+  p.provider_id AS previous_provider_id, p.a AS previous_admit_date, p.z AS previous_discharge_date,
+  (s.a - p.z)::INTEGER AS gap_days, s.provider_id = p.provider_id AS same_provider
+FROM stays s JOIN stays p ON s.member_id = p.member_id AND p.a < s.a AND p.z <= s.a
+QUALIFY row_number() OVER (PARTITION BY s.member_id, s.provider_id, s.a ORDER BY p.z DESC, p.a DESC, p.provider_id DESC) = 1
+  AND s.a - p.z <= 30"""
+
+EXPECTED_SQL["final_claims"] = """WITH versions AS (
+  SELECT coalesce(max(base_claim_id), claim_id) AS original, claim_id, max(coalesce(adj_seq, 0)) AS adj, max(last_update) AS upd,
+    max(claim_amount) AS allowed, max(claim_paid) AS paid
+  FROM claim_lines GROUP BY claim_id),
+placed AS (
+  SELECT *, row_number() OVER (PARTITION BY original ORDER BY adj, upd, claim_id) AS place, count(*) OVER (PARTITION BY original) AS n
+  FROM versions)
+SELECT l.original AS original_claim_id, l.claim_id AS final_claim_id, l.n AS n_versions, f.allowed AS first_allowed,
+  l.allowed AS final_allowed, l.allowed - f.allowed AS allowed_change, l.paid AS final_paid
+FROM placed l JOIN placed f ON l.original = f.original AND f.place = 1 WHERE l.place = l.n"""
+
+EXPECTED_SQL["audit_worklist"] = f"""WITH {LABELS},
+open AS (
+  SELECT DISTINCT k.admit_key, t.concept_id FROM keyed k JOIN audit_targets t ON k.claim_id = t.claim_id
+  WHERE t.concept_id IS NOT NULL AND k.admit_key IS NOT NULL),
+amounts AS (
+  SELECT admit_key, max(claim_amount) AS allowed FROM keyed
+  WHERE substr(admit_date, 1, 8) > '20121231' AND substr(discharge_date, 1, 8) > substr(admit_date, 1, 8) AND claim_amount > 1000
+  GROUP BY admit_key),
+best AS (
+  SELECT row_key, score, score_date FROM model_scores WHERE payer = 'HPX' AND score IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY row_key ORDER BY score_date DESC, score DESC) = 1),
+listed AS (
+  SELECT {ROW_KEY} AS row_key, allowed, o.admit_key IN (SELECT admit_key FROM labels WHERE admit_key IS NOT NULL) AS audited_before
+  FROM open o JOIN amounts a USING (admit_key))
+SELECT row_number() OVER (ORDER BY score DESC NULLS LAST, allowed DESC, row_key) AS position, row_key, score, score_date, allowed, audited_before
+FROM listed LEFT JOIN best USING (row_key)"""
+
+EXPECTED_SQL["score_backtest"] = f"""WITH {LABELS},
+best AS (
+  SELECT regexp_extract(row_key, '^_(.*?)##_', 1) AS admit_key, max(score) AS score FROM model_scores
+  WHERE payer = 'HPX' AND score BETWEEN 0 AND 1 AND regexp_matches(row_key, '^_.*?##_') GROUP BY 1),
+audited AS (SELECT admit_key, max(label) AS label FROM labels GROUP BY admit_key),
+bands AS (SELECT range::INTEGER AS band, range / 10.0::DOUBLE AS low, (range + 1) / 10.0::DOUBLE AS high FROM range(10)),
+counted AS (
+  SELECT band, count(b.admit_key) AS n_scored, count(a.admit_key) AS n_audited, count(*) FILTER (WHERE label > 0) AS n_found,
+    coalesce(sum(label) FILTER (WHERE label > 0), 0) AS identified
+  FROM bands LEFT JOIN best b ON score >= low AND (score < high OR band = 9) LEFT JOIN audited a USING (admit_key) GROUP BY band)
+SELECT *, n_found / nullif(n_audited, 0) AS found_rate,
+  (SELECT sum(identified) FROM counted h WHERE h.band >= c.band) / nullif((SELECT sum(identified) FROM counted), 0) AS captured_share
+FROM counted c"""
+
+_TEXT_FEATURES = [
+    "payer", "admit_month", "min_discharge_status", "max_discharge_status", "gender", "lob", "dob", "bill_type", "par_code",
+    "drg", "drg_type", "soi", "concept_id", *[c.split(" AS ")[1] for c in _code_token_cols.split(",\n  ")],
+]
+_NUMBER_FEATURES = [
+    "age", "los", "drg_weight", "gmlos", "cc_cnt", "mcc_cnt",
+    "claim_amt_billed", "claim_amt_allowed", "claim_amt_paid", "paid_to_billed_ratio", "cob",
+]
+
+
+def _null_shares(c: str) -> str:
+    return ", ".join(f"(SELECT count(*) FILTER (WHERE {c} IS NULL) / nullif(count(*), 0) FROM {t}) AS {t}_nulls" for t in ("train", "score"))
+
+
+def _text_drift(c: str) -> str:
+    shares = [f"SELECT {c} AS v, count(*) / sum(count(*)) OVER () AS {t} FROM {t} GROUP BY {c}" for t in ("train", "score")]
+    return f"""SELECT '{c}' AS feature, 'text' AS kind, {_null_shares(c)},
+  (SELECT sum(abs(coalesce(train, 0) - coalesce(score, 0))) / 2
+   FROM ({shares[0]}) a FULL JOIN ({shares[1]}) b ON a.v IS NOT DISTINCT FROM b.v) AS distance"""
+
+
+def _number_drift(c: str) -> str:
+    return f"""SELECT '{c}' AS feature, 'number' AS kind, {_null_shares(c)},
+  (SELECT max(abs(t / (SELECT count({c}) FROM train) - s / (SELECT count({c}) FROM score))) FROM (
+    SELECT sum(t) OVER (ORDER BY v) AS t, sum(s) OVER (ORDER BY v) AS s FROM (
+      SELECT v, sum(t) AS t, sum(s) AS s FROM (
+        SELECT {c} AS v, 1 AS t, 0 AS s FROM train UNION ALL SELECT {c}, 0, 1 FROM score) WHERE v IS NOT NULL GROUP BY v))) AS distance"""
+
+
+EXPECTED_SQL["feature_drift"] = (
+    f"WITH train AS MATERIALIZED ({TRAINING_FEATURES}), score AS MATERIALIZED ({SCORING_FEATURES})\n"
+    + "\nUNION ALL\n".join([*map(_text_drift, _TEXT_FEATURES), *map(_number_drift, _NUMBER_FEATURES)])
+)

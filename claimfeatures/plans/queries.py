@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from claimfeatures.config import DEFAULT_CONFIG, N_DIAGS, N_ECODES
 from claimfeatures.functions import expressions as X
-from claimfeatures.operators import admissions, cleaning, codes, drg, features
+from claimfeatures.operators import admissions, cleaning, codes, drift, drg, features, scores, stays, versions
 from claimfeatures.plans import pipeline
 from claimfeatures.sources import tables as T
 
@@ -655,6 +655,37 @@ def score_run_summary(spark: SparkSession, d: str) -> DataFrame:
     )
 
 
+# ====================================================================== reviews
+
+
+def readmissions(spark: SparkSession, d: str) -> DataFrame:
+    """Stays that began within 30 days after the same member left an earlier one."""
+    return stays.readmissions(stays.hospital_stays(_lines(spark, d)))
+
+
+def final_claims(spark: SparkSession, d: str) -> DataFrame:
+    """The version of each claim that stands after all adjustments."""
+    return versions.final_claims(_lines(spark, d))
+
+
+def audit_worklist(spark: SparkSession, d: str) -> DataFrame:
+    """Open audits in the order of review, with score and money at stake."""
+    runs = T.read_table(spark, d, T.MODEL_SCORES)
+    return scores.audit_worklist(_lines(spark, d), _targets(spark, d), _findings(spark, d), runs, CFG)
+
+
+def score_backtest(spark: SparkSession, d: str) -> DataFrame:
+    """Findings and money captured in each band of past model scores."""
+    runs = T.read_table(spark, d, T.MODEL_SCORES)
+    return scores.score_backtest(spark, runs, audited_admissions(spark, d), CFG.payer)
+
+
+def feature_drift(spark: SparkSession, d: str) -> DataFrame:
+    """Distance between training and scoring table, for every feature."""
+    train, score = training_features(spark, d), scoring_features(spark, d)
+    return drift.feature_drift(train, score, [c for c in score.columns if c != "admit_key"])
+
+
 # ====================================================================== export
 
 EXPORT_PAYER = "HPX"
@@ -674,8 +705,8 @@ def export_scores(spark: SparkSession, d: str) -> DataFrame:
     from claimfeatures.sources import jdbc
 
     conn = _local_database(spark)
-    scores = T.read_table(spark, d, T.MODEL_SCORES)
-    jdbc.export_scores(scores, EXPORT_PAYER, EXPORT_RUN_DATE, conn, "score_staging")
+    runs = T.read_table(spark, d, T.MODEL_SCORES)
+    jdbc.export_scores(runs, EXPORT_PAYER, EXPORT_RUN_DATE, conn, "score_staging")
     return jdbc.read_table(spark, conn, "score_staging").select(*jdbc.SCORE_COLUMNS)
 
 
@@ -685,17 +716,17 @@ def merge_staged_scores(spark: SparkSession, d: str) -> DataFrame:
     from claimfeatures.sources import jdbc
 
     conn = _local_database(spark)
-    scores = T.read_table(spark, d, T.MODEL_SCORES)
+    runs = T.read_table(spark, d, T.MODEL_SCORES)
     dates = [
         r["score_date"]
-        for r in scores.filter(F.col("payer") == EXPORT_PAYER).select("score_date").distinct().orderBy("score_date").collect()
+        for r in runs.filter(F.col("payer") == EXPORT_PAYER).select("score_date").distinct().orderBy("score_date").collect()
     ]
     final = None
     for run_date in dates:
-        jdbc.export_scores(scores, EXPORT_PAYER, run_date, conn, "score_staging")
+        jdbc.export_scores(runs, EXPORT_PAYER, run_date, conn, "score_staging")
         final = jdbc.merge_staged_scores(spark, conn, "score_staging", "score_final")
     if final is None:
-        return scores.limit(0).select(*jdbc.SCORE_COLUMNS)
+        return runs.limit(0).select(*jdbc.SCORE_COLUMNS)
     return jdbc.read_table(spark, conn, "score_final").select(*jdbc.SCORE_COLUMNS)
 
 

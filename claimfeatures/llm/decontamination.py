@@ -50,11 +50,15 @@ class ItemAutomaton:
             state = 0
             for at, word in enumerate(words.tolist()):
                 state = self.next[state][word]
+                # The state of the last ``size`` words; it is where the next step starts.
+                while state and self.length[self.link[state]] >= size:
+                    state = self.link[state]
                 if at + 1 >= size:
-                    end = state
-                    while self.length[self.link[end]] >= size:
-                        end = self.link[end]
-                    self.windows.setdefault(end, {}).setdefault(size, set()).add(number)
+                    self.windows.setdefault(state, {}).setdefault(size, set()).add(number)
+        # The nearest state, from each one on, at which a window ends.
+        self.exit = [0] * len(self.next)
+        for state in np.argsort(self.length, kind="stable").tolist()[1:]:
+            self.exit[state] = state if state in self.windows else self.exit[self.link[state]]
         self.pairs = pairs
         self.words = np.sort(np.concatenate([np.zeros(0, np.uint64), *[w for _, w in items]]))
 
@@ -96,12 +100,12 @@ class ItemAutomaton:
             if word in self.next[state]:
                 state = self.next[state][word]
                 matched += 1
-            end = state
-            while end > 0:
-                for size, items in self.windows.get(end, {}).items():
+            end = self.exit[state]
+            while end:
+                for size, items in self.windows[end].items():
                     if size <= matched:
                         yield at + 1 - size, at + 1, items
-                end = self.link[end]
+                end = self.exit[self.link[end]]
 
     def runs(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """Runs of words that could hold a window: every two neighbours also
@@ -145,7 +149,7 @@ def automata(items: DataFrame, window: int = WINDOW_WORDS, block_words: int = BL
             yield ItemAutomaton(block, window)
             block, held = [], 0
         if len(words):
-            block.append((row[0], words))
+            block.append((row[0] or "", words))
             held += len(words)
     if block:
         yield ItemAutomaton(block, window)
@@ -199,7 +203,7 @@ def contamination(documents: DataFrame, items: DataFrame, cut: bool = False) ->
     """``documents`` with n_words, n_hit, items and contaminated.
 
     items: ascending ids, as text, of the benchmark items with a window in the
-        document. A window is 13 consecutive item words, or all words of a
+        document; an item without an id counts as the empty text. A window is 13 consecutive item words, or all words of a
         shorter item. A word inside any occurrence of a window is hit.
     contaminated: hit words are at least a twentieth of the document.
     cut: also remove the hit words, and what stands between them, from the

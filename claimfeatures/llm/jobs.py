@@ -7,7 +7,6 @@ document or page. The work is done by the operators next to this module.
 from __future__ import annotations
 
 import datetime
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,7 +26,6 @@ from claimfeatures.llm import (
 from claimfeatures.sources.tables import read_table, work_dir
 
 URL_RULES = [("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/")]
-RANK_FILE = "byte_bpe_50k.tiktoken"
 
 
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -54,7 +52,7 @@ def near_duplicates_by_weight(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where the tokens of every document lie in training sequences."""
-    return packing.packing_list(read_table(spark, tables_dir, "documents"), rank_file())
+    return packing.packing_list(read_table(spark, tables_dir, "documents"), vocabulary())
 
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -81,7 +79,7 @@ def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document turned into token ids and back."""
-    return bpe.round_trip(read_table(spark, tables_dir, "documents"), bpe.Vocabulary.read(bpe.vocabulary_path()))
+    return bpe.round_trip(read_table(spark, tables_dir, "documents"), vocabulary())
 
 
 def source_distances(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -89,7 +87,6 @@ def source_distances(spark: SparkSession, tables_dir: str) -> DataFrame:
     return divergence.source_divergence(read_table(spark, tables_dir, "documents"))
 
 
-def rank_file(folder: str | None = None) -> bytes:
-    """The tokenizer's rank file, from ``folder`` or the one TOKENIZER_DIR names."""
-    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], RANK_FILE), "rb") as f:
-        return f.read()
+def vocabulary(folder: str | None = None) -> bpe.Vocabulary:
+    """The tokenizer's vocabulary, from ``folder`` or the one TOKENIZER_DIR names."""
+    return bpe.Vocabulary.read(bpe.vocabulary_path(folder))

@@ -30,6 +30,8 @@ BANDS, BAND_SAMPLES = 12, 3
 CELL_BITS = 16
 # Rare shingles are told from common ones by counts in more cells.
 ORDER_BITS = 18
+# Pairs of one text that a task compares.
+PART_PAIRS = 256
 _POOL = 1 << 16
 # Keeps pairs at the very threshold when sums are rounded.
 _SLACK = 1 - 1e-9
@@ -55,8 +57,9 @@ def document_frequencies(texts: DataFrame, bits: int = CELL_BITS) -> np.ndarray:
 
     sums = texts.select("text").mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n"))
     frequencies = np.zeros(1 << bits, np.int64)
-    for cell, n in sums.collect():
-        frequencies[cell] = n
+    # As columns: a quarter of a million row objects would weigh on the driver.
+    cells, counts = sums.toArrow().columns
+    frequencies[cells.to_numpy()] = counts.to_numpy()
     return frequencies
 
 
@@ -146,9 +149,13 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, idf: np.ndarray, least: fl
                 alike.append(_similarity(vector(batch.column(2).slice(i, 1)), other) >= least)
             yield batch.select([0, 1]).filter(pa.array(alike, pa.bool_()))
 
+    # A text that thousands of others are compared with is dealt out in copies.
+    parts = pairs.groupBy("b").agg(F.floor(F.count(F.lit(1)) / PART_PAIRS).alias("last"))
+    dealt = pairs.join(parts, "b").withColumn("part", F.pmod(F.xxhash64("a"), F.col("last") + 1)).drop("last")
     a = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
-    b = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")).join(pairs.select("b"), "b", "left_semi")
-    joined = pairs.join(a, "a").join(b, "b").select("a", "b", "text_a", "text_b")
+    b = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")).join(parts, "b")
+    b = b.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), "last"))).drop("last")
+    joined = dealt.join(a, "a").join(b, ["b", "part"]).select("a", "b", "text_a", "text_b")
     return joined.mapInArrow(compare, "a long, b long")
 
 

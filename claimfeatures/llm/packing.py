@@ -7,8 +7,7 @@ sequence with the lowest cost so far that still has room for it.
 
 from __future__ import annotations
 
-import base64
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +15,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimfeatures.llm import bpe
 from claimfeatures.llm.words import slices
 
 SEQUENCE_TOKENS = 1024
@@ -26,17 +26,28 @@ LINEAR_COST = 4096
 # documents of different batches, which leaves at most one sequence of padding a batch.
 BATCH_DOCUMENTS = 4096
 
+# Longer texts are encoded as a stream: the tokenizer below needs stack for
+# every character of a run of blanks.
+LONG_TEXT = 1 << 18
+
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-END_OF_TEXT = "<|endoftext|>"
 
 
-def tokenizer(ranks: bytes):
-    """Byte-level BPE tokenizer from the lines of a rank file. The end-of-text
-    mark is one token, numbered after the last rank."""
+def tokenizer(vocabulary: bpe.Vocabulary) -> Callable[[str], np.ndarray]:
+    """Function from a text of any length to its ids."""
     import tiktoken
 
-    table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=table, special_tokens={END_OF_TEXT: len(table)})
+    marks = set(vocabulary.marks.values())
+    ranks = {token: i for i, token in vocabulary.tokens.items() if i not in marks}
+    short = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=vocabulary.marks)
+    long = bpe.Encoder(vocabulary)
+
+    def ids(text: str) -> np.ndarray:
+        if len(text) > LONG_TEXT:
+            return np.frombuffer(long.encode(text), "<u4")
+        return np.array(short.encode(text, allowed_special="all"), "<u4")
+
+    return ids
 
 
 def assign(lengths: np.ndarray, capacity: int = SEQUENCE_TOKENS) -> list[tuple[int, int, int, int]]:
@@ -100,32 +111,30 @@ class _Packer:
             self.rows = []
 
 
-def pack(documents: DataFrame, ranks: bytes, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
+def pack(documents: DataFrame, vocabulary: bpe.Vocabulary, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """Pieces of all documents, placed in sequences of ``capacity`` tokens.
 
     documents: ``doc_id`` and ``text``; a null text is empty. Every text is
         tokenized whole and ended by token 0.
-    ranks: content of the tokenizer's rank file.
     Returns doc_id, start, length, ids (little-endian unsigned 32-bit),
     doc_tokens, sequence_id and offset, one row per piece. Each partition is
     packed as it is read: nothing is shuffled, and repeated rows are packed
     each on their own.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(ranks)
+    shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
     schema = pa.schema([
         ("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary()),
         ("doc_tokens", pa.int64()), ("sequence_id", pa.int64()), ("offset", pa.int64()),
     ])
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = tokenizer(shared.value)
+        encode = tokenizer(shared.value)
         packer = _Packer(capacity, TaskContext.get().partitionId() << 36)
         for batch in batches:
             for low, high in slices(batch.column(1)):
                 part = batch.slice(low, high - low)
                 for key, text in zip(part.column(0).to_pylist(), part.column(1)):
-                    ids = encoder.encode(text.as_py() or "", allowed_special="all")
-                    packer.add(key, np.array([*ids, END_OF_DOCUMENT], "<u4"))
+                    packer.add(key, np.append(encode(text.as_py() or ""), np.uint32(END_OF_DOCUMENT)))
                 yield from packer.take(schema)
         packer.pack()
         yield from packer.take(schema)
@@ -136,8 +145,8 @@ def pack(documents: DataFrame, ranks: bytes, capacity: int = SEQUENCE_TOKENS) ->
     )
 
 
-def packing_list(documents: DataFrame, ranks: bytes) -> DataFrame:
+def packing_list(documents: DataFrame, vocabulary: bpe.Vocabulary) -> DataFrame:
     """Where each piece lies, with a checksum in place of its ids."""
-    return pack(documents, ranks).select(
+    return pack(documents, vocabulary).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )

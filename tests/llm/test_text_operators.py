@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from claimfeatures.llm import (
     decontamination, fingerprints, language_id, near_duplicates, packing, recurrent_model, repeats, sharding, text_likelihood,
 )
-from claimfeatures.llm.jobs import rank_file
+from claimfeatures.llm.jobs import vocabulary
 
 LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
 # Odd texts, made up for the tests: null, empty, blanks only, one word,
@@ -60,14 +60,14 @@ def test_repeated_windows_go_from_all_but_the_first_text(spark, texts):
 
 
 def test_benchmark_windows(spark, texts):
-    items = [(1, texts[0]), (2, texts[1]), (3, "Xyz"), (4, None), (5, "!?"), (6, "B a B")]
+    items = [(1, texts[0]), (2, texts[1]), (3, "Xyz"), (4, None), (5, "!?"), (6, "B a B"), (None, "Xyz")]
     words = lambda t: re.findall(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (t or "").encode().translate(LOWER))
     windows = collections.defaultdict(set)
     for item, text in items:
         w = words(text)
         n = min(13, len(w))
         for k in range(len(w) - n + 1 if n else 0):
-            windows[tuple(w[k : k + n])].add(str(item))
+            windows[tuple(w[k : k + n])].add("" if item is None else str(item))
     table = spark.createDataFrame(items, "item_id long, text string")
     for row in decontamination.contamination(documents(spark, texts), table, cut=True).collect():
         w = words(texts[row.doc_id])
@@ -83,6 +83,13 @@ def test_benchmark_windows(spark, texts):
         assert words(row.text) == left
 
 
+def test_one_word_repeated_many_times(spark):
+    """The work grows with the words, not with their square."""
+    table = spark.createDataFrame([(1, "a " * 100_000), (2, "a a")], "item_id long, text string")
+    rows = decontamination.contamination(documents(spark, ["a " * 100_000 + "b", "a " * 12 + "b", "a b"]), table).collect()
+    assert {r.doc_id: (r.n_hit, r["items"]) for r in rows} == {0: (100_000, ["1", "2"]), 1: (12, ["2"]), 2: (0, [])}
+
+
 def test_no_items_leave_all_clean(spark):
     empty = spark.createDataFrame([], "item_id long, text string")
     assert not any(r.contaminated for r in decontamination.contamination(documents(spark, ODD), empty).collect())
@@ -91,8 +98,9 @@ def test_no_items_leave_all_clean(spark):
 def test_packed_ids_are_the_tokenizers(spark, texts):
     from tokenizers import Tokenizer
 
+    texts = [*texts, " " * 2_000_000 + "word", "\n" * 1_000_500 + "x"]
     reference = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    rows = packing.pack(documents(spark, texts), rank_file()).collect()
+    rows = packing.pack(documents(spark, texts), vocabulary()).collect()
     found, filled = collections.defaultdict(dict), collections.defaultdict(dict)
     for r in rows:
         found[r.doc_id][r.start] = np.frombuffer(r["ids"], "<u4").tolist()

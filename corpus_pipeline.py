@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimfeatures.llm import decontamination, language_id, near_duplicates, packing, repeats
-from claimfeatures.llm.jobs import rank_file
+from claimfeatures.llm.jobs import vocabulary
 from claimfeatures.sources.tables import read_table, work_dir
 
 
@@ -57,7 +57,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of all documents, placed in sequences of equal length."""
-    return packing.pack(docs, rank_file())
+    return packing.pack(docs, vocabulary())
 
 
 STAGES = [

@@ -4,8 +4,9 @@ Shuffles: the audit join shuffles distinct (claim, admission) pairs, which a
 map-side partial aggregation shrinks from lines to claims first; the label
 join shuffles lines on the admission key (adaptive execution turns it into a
 broadcast when the label table is small at run time and splits skewed
-admissions otherwise); the rollup shuffles once on its nine keys after a
-map-side partial aggregation.
+admissions otherwise). The rollup groups lines by what they say themselves and
+attaches labels to the few rows that are left, so an admission with many labels
+does not multiply its lines.
 """
 
 from __future__ import annotations
@@ -28,6 +29,9 @@ ROLLUP_KEYS = [
     "apr_key",
 ]
 
+# The keys that a line has by itself; the others come with its admission's labels.
+LINE_KEYS = [k for k in ROLLUP_KEYS if k not in ("concept_id", "requested_type")]
+
 DIAG_SLOTS = [f"claim_diag_{i}" for i in range(1, N_DIAGS + 1)]
 ECODE_SLOTS = ["e_diag_1", "e_diag_2", "e_diag_3"]
 PROC_SLOTS = [f"icd_proc_{i}" for i in range(1, N_PROCS + 1)]
@@ -93,52 +97,52 @@ def labelled_lines(claim_lines: DataFrame, audits: DataFrame, cfg: RunConfig, la
     return cleaning.labelled_lines(keyed, labels, cfg, labelled)
 
 
-def rollup_aggregations(line_weight=None) -> list:
-    """Per-admission aggregates: counted lines, max discharge, min and max
-    status, and the maximum of every attribute, amount and the label.
+def audited_lines(keyed: DataFrame, labels: DataFrame, cfg: RunConfig) -> DataFrame:
+    """The eligible lines of audited admissions, cleaned, each line once."""
+    lines = cleaning.possibly_eligible(keyed, cfg).join(labels, "admit_key", "left_semi")
+    return cleaning.eligible_lines(lines.select(*cleaning.line_columns(cfg)), cfg)
 
-    ``line_weight`` is the number of code rows each line pairs with; a line
-    counts once per pair.
-    """
-    if line_weight is not None:
-        weighted = F.sum(F.when(F.col("line_seq").isNotNull(), line_weight).otherwise(F.lit(0)))
-        line_count = weighted.cast("long")
-    else:
-        line_count = F.count("line_seq")
-    aggs = [
-        line_count.alias("line_count"),
+
+def label_groups(labels: DataFrame, cfg: RunConfig, labelled: bool = True) -> DataFrame:
+    """(admit_key, concept_id, requested_type, label, n_labels): the greatest
+    label and the number of labels of each concept and family."""
+    rows = labels.select("admit_key", *cleaning.label_columns(cfg, labelled))
+    return rows.groupBy("admit_key", "concept_id", "requested_type").agg(
+        F.max("label").alias("label"), F.count(F.lit(1)).alias("n_labels")
+    )
+
+
+def line_aggregations() -> list:
+    """Maxima of every attribute and amount, and the least discharge status."""
+    return [
         F.max("discharge_date").alias("discharge_date"),
         F.min("discharge_status").alias("min_discharge_status"),
         F.max("discharge_status").alias("max_discharge_status"),
-        F.max("gender").alias("gender"),
-        F.max("lob").alias("lob"),
-        F.max("dob").alias("dob"),
-        F.max("bill_type").alias("bill_type"),
-        F.max("par_code").alias("par_code"),
-        F.max("drg").alias("drg"),
+        *[F.max(c).alias(c) for c in ("gender", "lob", "dob", "bill_type", "par_code", "drg")],
+        *[F.max(source).alias(name) for source, name in ROLLED_AMOUNTS],
     ]
-    return aggs
-
 
-def amount_aggregations() -> list:
-    aggs = [F.max(src).alias(dst) for src, dst in ROLLED_AMOUNTS]
-    aggs.append(F.max("label").alias("label"))
-    return aggs
 
-
-def rollup_admissions(eligible: DataFrame, claim_codes: DataFrame | None) -> DataFrame:
+def rollup_admissions(lines: DataFrame, groups: DataFrame, claim_codes: DataFrame | None = None) -> DataFrame:
     """One row per admission group of the nine keys.
 
-    With ``claim_codes`` (per-claim code-row counts and slot maxima), lines
-    pair with their claim's code rows: a line counts once per code row and
-    every code slot is the maximum over the group's claims. Maxima, not
-    sums, even across claims.
+    lines: eligible lines, without labels. groups: what label_groups returns.
+    claim_codes: per claim, the number of its code rows and the maximum of
+        every code slot.
+
+    A line counts once for each label row and each code row that it pairs
+    with, though the pairs are never formed. Every code slot is the maximum
+    over the group's claims. Maxima, not sums, even across claims.
     """
-    if claim_codes is None:
-        aggs = rollup_aggregations() + amount_aggregations()
-        return eligible.groupBy(*ROLLUP_KEYS).agg(*aggs)
-    lines = eligible.drop("admit_diag", "diags", "procs").join(claim_codes, "claim_id")
-    aggs = rollup_aggregations(F.col("code_rows"))
-    aggs += [F.max(c).alias(c) for c in CODE_SLOTS]
-    aggs += amount_aggregations()
-    return lines.groupBy(*ROLLUP_KEYS).agg(*aggs)
+    counted, slots = F.count("line_seq"), []
+    if claim_codes is not None:
+        lines = lines.drop("admit_diag", "diags", "procs").join(claim_codes, "claim_id")
+        counted = F.sum(F.when(F.col("line_seq").isNotNull(), F.col("code_rows")).otherwise(0))
+        slots = CODE_SLOTS
+    rolled = lines.groupBy(*LINE_KEYS).agg(
+        counted.alias("lines"), *line_aggregations(), *[F.max(c).alias(c) for c in slots]
+    )
+    kept = [c for c in rolled.columns if c not in (*LINE_KEYS, "lines")]
+    return rolled.join(groups, "admit_key").select(
+        *ROLLUP_KEYS, (F.col("lines") * F.col("n_labels")).cast("long").alias("line_count"), *kept, "label"
+    )

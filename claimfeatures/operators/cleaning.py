@@ -95,38 +95,54 @@ def validate_codes(lines: DataFrame) -> DataFrame:
     )
 
 
-def labelled_lines(lines: DataFrame, labels: DataFrame, cfg: RunConfig, labelled: bool = True) -> DataFrame:
-    """Claim lines joined to their admission's labels, cleaned, not yet
-    filtered for eligibility.
-
-    ``lines`` must carry ``admit_key``; ``labels`` is the audited-admission
-    table (admit_key, concept_id, concept_group, label) for training or
-    (admit_key, concept_id) for scoring.
-    """
-    if labelled:
-        family = X.family_from_group(F.col("concept_group"), cfg.default_family)
-        label = F.col("label").cast("double")
-    else:
-        family = X.family_from_concept(F.col("concept_id"), cfg.default_family)
-        label = F.lit(None).cast("double")
-    joined = lines.join(labels, "admit_key")
-    return joined.select(
+def line_columns(cfg: RunConfig) -> list:
+    """Everything of a cleaned claim line that does not come from an audit."""
+    return [
         F.lit(cfg.payer).alias("payer"),
         "claim_id",
-        "concept_id",
         "line_seq",
         "admit_key",
         F.col("provider_id").alias("provider"),
         *clean_attribute_columns(),
         X.participation_flag(F.col("par_code_desc")).alias("par_code"),
         X.normalize_drg(F.col("allowed_drg")).alias("drg"),
-        family.alias("requested_type"),
         X.grouper_key(F.col("admit_date"), cfg.ms_editions).alias("ms_key"),
         X.grouper_key(F.col("admit_date"), cfg.apr_editions).alias("apr_key"),
         *code_array_columns(),
         *default_amount_columns(),
-        label.alias("label"),
-    )
+    ]
+
+
+def label_columns(cfg: RunConfig, labelled: bool = True) -> list:
+    """Concept, requested family and label of an audited admission; scoring
+    audits have no label, and their family comes from the concept id."""
+    if labelled:
+        family = X.family_from_group(F.col("concept_group"), cfg.default_family)
+        label = F.col("label").cast("double")
+    else:
+        family = X.family_from_concept(F.col("concept_id"), cfg.default_family)
+        label = F.lit(None).cast("double")
+    return ["concept_id", family.alias("requested_type"), label.alias("label")]
+
+
+def labelled_lines(lines: DataFrame, labels: DataFrame, cfg: RunConfig, labelled: bool = True) -> DataFrame:
+    """Claim lines joined to their admission's labels, cleaned, not yet
+    filtered for eligibility.
+
+    ``lines`` must carry ``admit_key``; ``labels`` is the audited-admission
+    table (admit_key, concept_id, concept_group, label) for training or
+    (admit_key, concept_id) for scoring.
+    """
+    return lines.join(labels, "admit_key").select(*line_columns(cfg), *label_columns(cfg, labelled))
+
+
+def possibly_eligible(lines: DataFrame, cfg: RunConfig) -> DataFrame:
+    """Drops lines that cannot pass eligibility, by tests on the raw columns
+    that reach the scan. Not for lines that say which admissions an audit
+    touches: a claim that fails still labels its admission."""
+    tests = (F.col("admit_date") > cfg.admitted_after) & F.col("discharge_date").isNotNull()
+    # A missing amount counts as 0.
+    return lines.filter(tests & (F.col("claim_amount") > cfg.min_allowed) if cfg.min_allowed >= 0 else tests)
 
 
 def eligibility_condition(cfg: RunConfig):

@@ -25,9 +25,7 @@ def allowed_amounts(keyed: DataFrame, cfg: RunConfig) -> DataFrame:
     """(admit_key, allowed): the greatest allowed amount of each admission's
     eligible lines; admissions without one are absent."""
     days = [X.first8(F.col(c)).alias(c) for c in ("admit_date", "discharge_date")]
-    # On the raw columns as well, so that the scan skips what cannot pass.
-    possible = keyed.filter((F.col("admit_date") > cfg.admitted_after) & (F.col("claim_amount") > cfg.min_allowed))
-    lines = possible.select("admit_key", *days, "claim_amount").filter(cleaning.eligibility_condition(cfg))
+    lines = cleaning.possibly_eligible(keyed, cfg).select("admit_key", *days, "claim_amount").filter(cleaning.eligibility_condition(cfg))
     return lines.groupBy("admit_key").agg(F.max("claim_amount").alias("allowed"))
 
 

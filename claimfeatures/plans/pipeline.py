@@ -5,9 +5,9 @@ Training and scoring share every step; they differ only in the audits read
 requested DRG family, and the label column.
 
 Shuffles of the whole job at scale: distinct (claim, admission) pairs with
-the audit join; lines to labels on the admission key; distinct code sets;
-code rows to lines on claim id; the rollup on its nine keys. Reference data
-(crosswalks, DRG pivot, payer baseline) is broadcast behind size checks.
+the audit join; lines to audited admissions on the admission key; distinct
+code sets; code rows to lines on claim id; the rollup on its keys. Adaptive
+execution broadcasts a side of a join once it turns out small.
 """
 
 from __future__ import annotations
@@ -34,16 +34,19 @@ class Stages:
 def build_stages(inputs: Inputs, cfg: RunConfig = DEFAULT_CONFIG, labelled: bool = True) -> Stages:
     """Builds the line-to-admission part of the job.
 
-    The eligible lines feed both the code branch and the rollup; they are
-    checkpointed into the shared checkpoint folder once, so the two label
-    joins over all claim lines run once instead of once per branch, and a
-    lost executor resumes from the written rows.
+    The audited admissions and their eligible lines each feed several
+    branches; they are checkpointed into the shared checkpoint folder, so the
+    joins over all claim lines run once, and a lost executor resumes from the
+    written rows.
     """
-    lab = admissions.labelled_lines(inputs.claim_lines, inputs.audits, cfg, labelled)
-    eligible = checkpointed(cleaning.eligible_lines(lab, cfg))
+    keyed = cleaning.with_admission_key(inputs.claim_lines, cfg)
+    labels = admissions.audited_admissions(keyed, inputs.audits, labelled)
+    labels = checkpointed(labels.filter("admit_key is not null"))
+    eligible = checkpointed(admissions.audited_lines(keyed, labels, cfg))
     code_rows = codes.harmonize_codes(eligible, inputs.diag_crosswalk, inputs.proc_crosswalk)
-    rollup = admissions.rollup_admissions(eligible, codes.claim_code_maxima(code_rows))
-    return Stages(lab, eligible, code_rows, rollup)
+    groups = admissions.label_groups(labels, cfg, labelled)
+    rollup = admissions.rollup_admissions(eligible, groups, codes.claim_code_maxima(code_rows))
+    return Stages(cleaning.labelled_lines(keyed, labels, cfg, labelled), eligible, code_rows, rollup)
 
 
 def valued_admissions(

@@ -173,13 +173,12 @@ def propagate_labels(spark: SparkSession, d: str) -> DataFrame:
     )
 
 
-def _labelled(spark: SparkSession, d: str) -> DataFrame:
-    return admissions.labelled_lines(_lines(spark, d), _findings(spark, d), CFG, labelled=True)
-
-
 def eligible_lines(spark: SparkSession, d: str) -> DataFrame:
     """Labelled lines that pass eligibility."""
-    return cleaning.eligible_lines(_labelled(spark, d), CFG).select(
+    keyed = _keyed_lines(spark, d)
+    labels = admissions.audited_admissions(keyed, _findings(spark, d)).filter("admit_key is not null")
+    labelled = cleaning.labelled_lines(cleaning.possibly_eligible(keyed, CFG), labels, CFG)
+    return cleaning.eligible_lines(labelled, CFG).select(
         "claim_id", "line_seq", "admit_key", "concept_id", F.col("claim_amount").alias("allowed")
     )
 
@@ -199,7 +198,9 @@ def eligibility_quarantine(spark: SparkSession, d: str) -> DataFrame:
 def audited_admission_amounts(spark: SparkSession, d: str) -> DataFrame:
     """Per audited admission and concept: billed, allowed and paid maxima and
     the audit-identified amount, before any code work."""
-    rolled = admissions.rollup_admissions(cleaning.eligible_lines(_labelled(spark, d), CFG), None)
+    keyed = _keyed_lines(spark, d)
+    labels = admissions.audited_admissions(keyed, _findings(spark, d)).filter("admit_key is not null")
+    rolled = admissions.rollup_admissions(admissions.audited_lines(keyed, labels, CFG), admissions.label_groups(labels, CFG))
     return rolled.select(
         "admit_key",
         F.col("member").alias("member_id"),

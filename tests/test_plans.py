@@ -68,3 +68,13 @@ def test_rollup_avoids_line_by_code_row_pairs(spark):
     assert per_claim.count() == per_claim.select("claim_id").distinct().count()
     joined = stages.eligible.join(per_claim, "claim_id")
     assert joined.count() == stages.eligible.count()
+
+
+def test_eligibility_reaches_the_scan_of_lines_only(spark):
+    """Lines that fail still say which admissions an audit touches."""
+    spark.conf.set("spark.sql.maxMetadataStringLength", "5000")
+    plan = queries.eligible_lines(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
+    scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "admit_date" in line]
+    tested = [line for line in scans if "GreaterThan(admit_date,20121231)" in line and "GreaterThan(claim_amount,1000.0)" in line]
+    assert len(scans) == 2 and len(tested) == 1

@@ -7,7 +7,7 @@ attached before the filter). All values are made up.
 
 from __future__ import annotations
 
-from claimfeatures.config import ComplicationPatterns, RunConfig
+from claimfeatures.config import DEFAULT_CONFIG, ComplicationPatterns, RunConfig
 from claimfeatures.plans import pipeline
 from tests.builders import inputs
 
@@ -83,3 +83,17 @@ def test_scoring_with_saved_baseline(spark):
         inputs(spark, LINES, [("C1", "APR-1")], DIAG_XW, (), MASTER, labelled=False), CFG, baseline=baseline
     ).collect()[0]
     assert (score["soi"], score["drg_weight"], score["gmlos"]) == ("_4", 4.0, 8.0)
+
+
+def test_lines_count_once_for_each_label_and_code_row(spark):
+    """Two lines, of which one claim has two code sets, under three labels."""
+    line = {"claim_id": "C1", "member_id": "m", "provider_id": "P", "admit_date": "20140101", "discharge_date": "20140105", "claim_amount": 2000.0}
+    lines = [
+        {**line, "line_seq": 1, "diags": ["4280"]}, {**line, "line_seq": 2, "diags": ["4281"]}, {**line, "line_seq": None, "diags": ["4281"]},
+        {**line, "claim_id": "C2", "line_seq": 1, "diags": ["4101"], "claim_amount": 3000.0},
+    ]
+    audits = [("C1", "X", "MS", 10.0), ("C1", "X", "MS", 30.0), ("C2", "X", "MS", 20.0), ("C2", "X", "APR", 5.0), ("C2", "X", "APR", 5.0)]
+    rows = pipeline.build_stages(inputs(spark, lines, audits), DEFAULT_CONFIG).rollup.collect()
+    found = {r.requested_type: (r.line_count, r.allowed, r.label) for r in rows}
+    # C1: 2 numbered lines x 2 code sets, C2: 1 x 1; 3 labels ask for MS, 1 for APR.
+    assert found == {"_MS-DRG": (15, 3000.0, 30.0), "_APR-DRG": (5, 3000.0, 5.0)}

@@ -34,6 +34,11 @@ def or_no_data(col: Column) -> Column:
 # ---------------------------------------------------------------- keys
 
 
+def claim_suffix(claim_id: Column) -> Column:
+    """Characters 12 to 22 of a claim id: the number that some payers' audits name a claim by."""
+    return F.substring(claim_id, 12, 11)
+
+
 def admission_key(
     member_id: Column,
     claim_id: Column,
@@ -45,7 +50,7 @@ def admission_key(
     """``{member or claim}-{provider}-{admit day}{payer}``; null when the
     provider or admission date is null."""
     if member_fallback == "claim_suffix":
-        fallback = F.substring(claim_id, 12, 11)
+        fallback = claim_suffix(claim_id)
     else:
         fallback = claim_id
     return F.concat(

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimfeatures.config import N_DIAGS, N_PROCS, RunConfig
+from claimfeatures.functions import expressions as X
 from claimfeatures.operators import cleaning
 
 ROLLUP_KEYS = [
@@ -74,12 +75,18 @@ def claim_admissions(lines_with_key: DataFrame) -> DataFrame:
     return lines_with_key.select("claim_id", "admit_key").distinct()
 
 
-def audited_admissions(lines_with_key: DataFrame, audits: DataFrame, labelled: bool = True) -> DataFrame:
+def audited_admissions(
+    lines_with_key: DataFrame, audits: DataFrame, labelled: bool = True, claim_name: str = "claim_id"
+) -> DataFrame:
     """Admissions containing an audited claim, one row per distinct
     (admit_key, audit attributes). Every claim line counts, including lines
-    that later fail eligibility."""
+    that later fail eligibility. With ``claim_name`` ``"claim_suffix"``, audits
+    name a claim by the suffix of its id."""
     audits = distinct_audits(normalize_audits(audits, labelled))
-    joined = claim_admissions(lines_with_key).join(audits, "claim_id")
+    claims = claim_admissions(lines_with_key)
+    if claim_name == "claim_suffix":
+        claims = claims.withColumn("claim_id", X.claim_suffix(F.col("claim_id")))
+    joined = claims.join(audits, "claim_id")
     return joined.drop("claim_id").distinct()
 
 
@@ -92,7 +99,7 @@ def labelled_lines(claim_lines: DataFrame, audits: DataFrame, cfg: RunConfig, la
     """Claim lines of audited admissions with labels, cleaned and keyed;
     eligibility not yet applied."""
     keyed = cleaning.with_admission_key(claim_lines, cfg)
-    labels = audited_admissions(keyed, audits, labelled)
+    labels = audited_admissions(keyed, audits, labelled, cfg.member_fallback)
     labels = labels.filter(F.col("admit_key").isNotNull())
     return cleaning.labelled_lines(keyed, labels, cfg, labelled)
 

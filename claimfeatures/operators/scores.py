@@ -37,8 +37,9 @@ def audit_worklist(lines: DataFrame, targets: DataFrame, findings: DataFrame, sc
     admission is eligible. audited_before: a closed audit touched the admission.
     """
     keyed = cleaning.with_admission_key(lines, cfg)
-    audits = admissions.audited_admissions(keyed, targets.filter("concept_id is not null"), labelled=False)
-    closed = admissions.audited_admissions(keyed, findings).select("admit_key", F.lit(True).alias("closed")).distinct()
+    audits = admissions.audited_admissions(keyed, targets.filter("concept_id is not null"), False, cfg.member_fallback)
+    closed = admissions.audited_admissions(keyed, findings, True, cfg.member_fallback)
+    closed = closed.select("admit_key", F.lit(True).alias("closed")).distinct()
     key = F.concat(F.lit("_"), "admit_key", F.lit("##_"), "concept_id")
     listed = (
         audits.join(allowed_amounts(keyed, cfg), "admit_key")

@@ -40,7 +40,7 @@ def build_stages(inputs: Inputs, cfg: RunConfig = DEFAULT_CONFIG, labelled: bool
     written rows.
     """
     keyed = cleaning.with_admission_key(inputs.claim_lines, cfg)
-    labels = admissions.audited_admissions(keyed, inputs.audits, labelled)
+    labels = admissions.audited_admissions(keyed, inputs.audits, labelled, cfg.member_fallback)
     labels = checkpointed(labels.filter("admit_key is not null"))
     eligible = checkpointed(admissions.audited_lines(keyed, labels, cfg))
     code_rows = codes.harmonize_codes(eligible, inputs.diag_crosswalk, inputs.proc_crosswalk)

@@ -708,7 +708,7 @@ def export_scores(spark: SparkSession, d: str) -> DataFrame:
     conn = _local_database(spark)
     runs = T.read_table(spark, d, T.MODEL_SCORES)
     jdbc.export_scores(runs, EXPORT_PAYER, EXPORT_RUN_DATE, conn, "score_staging")
-    return jdbc.read_table(spark, conn, "score_staging").select(*jdbc.SCORE_COLUMNS)
+    return jdbc.read_scores(spark, conn, "score_staging")
 
 
 def merge_staged_scores(spark: SparkSession, d: str) -> DataFrame:
@@ -728,7 +728,7 @@ def merge_staged_scores(spark: SparkSession, d: str) -> DataFrame:
         final = jdbc.merge_staged_scores(spark, conn, "score_staging", "score_final")
     if final is None:
         return runs.limit(0).select(*jdbc.SCORE_COLUMNS)
-    return jdbc.read_table(spark, conn, "score_final").select(*jdbc.SCORE_COLUMNS)
+    return jdbc.read_scores(spark, conn, "score_final")
 
 
 # ====================================================================== model

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
@@ -44,6 +46,24 @@ def test_read_claims_by_position(spark):
     assert sorted(map(tuple, got), key=repr) == sorted(map(tuple, expected), key=repr)
 
 
+def test_positions_of_claim_fields(spark):
+    """A line whose fields hold their own positions."""
+    folder = os.path.join(_scratch(), "claims")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "part-0"), "w") as fh:
+        fh.write("\x01".join(str(p) for p in range(541)) + "\n")
+    row = text.read_claims(spark, folder).first()
+    expected = {
+        "claim_id": "2", "line_seq": 5, "admit_date": "8", "discharge_date": "11", "insurance_lob": "20", "member_id": "26",
+        "member_id_unique": "27", "dob": "30", "gender_id": "31", "provider_id": "33", "bill_type": "37", "allowed_drg": "40",
+        "discharge_status": "44", "par_code_desc": "75", "admit_diag": "100", "claim_diag_1": "76", "claim_diag_12": "98",
+        "claim_diag_13": "225", "claim_diag_25": "249", "icd_proc_1": "128", "icd_proc_6": "143", "icd_proc_7": "378",
+        "icd_proc_25": "432", "claim_sub_amount": 108.0, "claim_units": 109.0, "claim_amount": 110.0, "claim_copay": 111.0,
+        "claim_coinsurance": 112.0, "claim_deductible": 113.0, "claim_cob": 114.0, "claim_other_reduction": 115.0, "claim_paid": 117.0,
+    }
+    assert {name: row[name] for name in expected} == expected
+
+
 def test_read_audits_keeps_blanks_and_nulls(spark):
     folder = os.path.join(_scratch(), "audits")
     os.makedirs(folder)
@@ -115,6 +135,43 @@ def test_merge_keeps_the_final_table_when_a_probe_fails(spark, monkeypatch):
     assert sorted((r["row_key"], r["score"]) for r in merged.collect()) == [("a", 0.1), ("b", 0.7), ("c", None)]
 
 
+def test_rows_staged_during_a_merge_are_not_lost(spark):
+    conn = jdbc.derby_connection(os.path.join(_scratch(), "db"))
+    keys = [f"k{i}" for i in range(12)]
+
+    def stage(key):
+        rows = spark.createDataFrame([("HPX", "20190108", key, 0.5)], jdbc.SCORE_SCHEMA).coalesce(1)
+        for _ in range(5):
+            try:
+                return jdbc.append_rows(rows, conn, "staging")
+            except jdbc.ExportError:
+                # The database may refuse a row while it merges; it is staged again.
+                time.sleep(0.2)
+        raise AssertionError(f"{key} could not be staged")
+
+    stage("first")
+    with ThreadPoolExecutor(1) as pool:
+        staged = pool.submit(lambda: [stage(k) for k in keys])
+        while not staged.done():
+            jdbc.merge_staged_scores(spark, conn, "staging", "final")
+        staged.result()
+    merged = jdbc.merge_staged_scores(spark, conn, "staging", "final")
+    assert sorted(r["row_key"] for r in merged.collect()) == sorted(["first", *keys])
+
+
+def test_scores_are_read_over_several_connections(spark):
+    conn = jdbc.derby_connection(os.path.join(_scratch(), "db"))
+    rows = [("HPX", "20190108", k, 0.5) for k in ("", "x", "a0", "a1", "a9", "9a", "a1")]
+    jdbc.append_rows(spark.createDataFrame(rows, jdbc.SCORE_SCHEMA), conn, "staging")
+    # Spark cannot write a null text to this database, so the row comes from a statement.
+    with jdbc._session(spark, conn) as db:
+        db.createStatement().executeUpdate("INSERT INTO staging VALUES ('HPX', '20190108', NULL, 0.5)")
+    rows.append(("HPX", "20190108", None, 0.5))
+    found = jdbc.read_scores(spark, conn, "staging")
+    assert found.rdd.getNumPartitions() == 11
+    assert sorted(map(repr, map(tuple, found.collect()))) == sorted(map(repr, rows))
+
+
 def test_score_file_round_trip(spark):
     rows = [("HPX", "20190108", "_M1_20150310##_APR-1", 0.25), ("HPX", "20190108", "k", None)]
     path = os.path.join(_scratch(), "scores")

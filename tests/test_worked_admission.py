@@ -7,6 +7,8 @@ attached before the filter). All values are made up.
 
 from __future__ import annotations
 
+import dataclasses
+
 from claimfeatures.config import DEFAULT_CONFIG, ComplicationPatterns, RunConfig
 from claimfeatures.plans import pipeline
 from tests.builders import inputs
@@ -97,3 +99,11 @@ def test_lines_count_once_for_each_label_and_code_row(spark):
     found = {r.requested_type: (r.line_count, r.allowed, r.label) for r in rows}
     # C1: 2 numbered lines x 2 code sets, C2: 1 x 1; 3 labels ask for MS, 1 for APR.
     assert found == {"_MS-DRG": (15, 3000.0, 30.0), "_APR-DRG": (5, 3000.0, 5.0)}
+
+
+def test_audits_that_name_a_claim_by_its_suffix(spark):
+    line = {"claim_id": "ABCDEFGHIJK12345678901", "line_seq": 1, "provider_id": "P", "admit_date": "20140101", "discharge_date": "20140105", "claim_amount": 2000.0}
+    audits = [("12345678901", "X", "MS", 10.0), ("ABCDEFGHIJK12345678901", "Y", "MS", 10.0)]
+    cfg = dataclasses.replace(DEFAULT_CONFIG, member_fallback="claim_suffix")
+    rows = pipeline.build_stages(inputs(spark, [line], audits), cfg).rollup.collect()
+    assert [(r.admit_key, r.concept_id) for r in rows] == [("12345678901-P-20140101HPX", "X")]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,6 +10,7 @@ from claimfeatures.config import RunConfig
 from claimfeatures.functions import expressions as X
 from claimfeatures.operators import admissions, cleaning
 from claimfeatures.operators.ranges import with_position
+from claimfeatures.sources.tables import checkpointed
 
 BANDS = 10
 
@@ -94,3 +96,27 @@ def score_backtest(spark: SparkSession, scores: DataFrame, labels: DataFrame, pa
         F.try_divide("n_found", "n_audited").alias("found_rate"),
         F.try_divide(F.sum("identified").over(down), F.sum("identified").over(all_bands)).alias("captured_share"),
     )
+
+
+def score_calibration(scores: DataFrame, labels: DataFrame, payer: str) -> DataFrame:
+    """(admit_key, score, chance) of every scored admission: the chance that an
+    audit finds something, which never falls as the score rises.
+
+    labels: closed audits as (admit_key, label, ...); an admission had a
+    finding if one of its labels is above 0. The chances are those nearest to
+    the findings by least squares; between two audited scores they lie on a
+    line, outside them the nearest one counts. Without audited admissions all
+    chances are null.
+
+    Admissions are reduced to one row per score before the fit. What the model
+    keeps are steps of different finding rates; n findings and misses have
+    fewer than n^(2/3) times 2 of those.
+    """
+    rated = checkpointed(scored_admissions(scores, payer))
+    found = F.coalesce(F.max("label") > 0, F.lit(False)).cast("double").alias("found")
+    audited = rated.join(labels.groupBy("admit_key").agg(found), "admit_key")
+    rates = checkpointed(audited.groupBy("score").agg(F.avg("found").alias("rate"), F.count(F.lit(1)).cast("double").alias("n")))
+    if rates.isEmpty():
+        return rated.withColumn("chance", F.lit(None).cast("double"))
+    fit = IsotonicRegression(featuresCol="score", labelCol="rate", weightCol="n", predictionCol="chance").fit(rates)
+    return fit.transform(rated).select("admit_key", "score", "chance")

@@ -1,4 +1,5 @@
-"""Hospital stays of members, and stays that follow another one closely."""
+"""Hospital stays of members: those that follow another one closely, and those
+that overlap."""
 
 from __future__ import annotations
 
@@ -11,6 +12,9 @@ READMISSION_DAYS = 30
 # A member's stays are compared within periods of this many days, so one
 # member with very many stays is spread over many tasks.
 PERIOD_DAYS = 120
+# Stays are looked up in cells of the shortest of these lengths that they fit
+# in; the last one holds any stay between two dates.
+CELL_NIGHTS = (8, 64, 512, 4096, 2**22)
 
 
 def hospital_stays(lines: DataFrame) -> DataFrame:
@@ -67,3 +71,34 @@ def readmissions(stays: DataFrame, within_days: int = READMISSION_DAYS) -> DataF
         gap.alias("gap_days"),
         (F.col("provider_id") == F.col("before.provider_id")).alias("same_provider"),
     )
+
+
+def overlapping_stays(stays: DataFrame) -> DataFrame:
+    """Pairs of stays that put one member in two hospitals on the same night.
+
+    The first stay of a pair was admitted earlier, or on the same day at the
+    smaller provider id. A stay that begins on the day the other one ends
+    shares no night with it.
+
+    A stay lies in one or two cells of about its own length. It meets only the
+    stays that begin in those, so the pairs compared stay in proportion to the
+    pairs found, for short stays and for those that never end.
+    """
+    nightly = stays.filter("discharge_date > admit_date")
+    stay = F.struct("provider_id", "admit_date", "discharge_date", "allowed")
+    admitted, last_night = F.unix_date("admit_date"), F.unix_date("discharge_date") - 1
+    fits = F.coalesce(*[F.when(F.datediff("discharge_date", "admit_date") <= n, F.lit(n)) for n in CELL_NIGHTS])
+    cells = F.array_distinct(F.array(*[F.floor(day / F.col("length")) for day in (admitted, last_night)]))
+    first = nightly.withColumn("length", fits).select("member_id", "length", F.explode(cells).alias("cell"), stay.alias("first"))
+    begins = nightly.withColumn("length", F.explode(F.array(*[F.lit(n) for n in CELL_NIGHTS])))
+    second = begins.select("member_id", "length", F.floor(admitted / F.col("length")).alias("cell"), stay.alias("second"))
+    pairs = first.join(second, ["member_id", "length", "cell"]).filter(
+        "first.provider_id <> second.provider_id and second.admit_date < first.discharge_date and "
+        "(first.admit_date < second.admit_date or first.admit_date = second.admit_date and first.provider_id < second.provider_id)"
+    )
+    ends = F.least("first.discharge_date", "second.discharge_date")
+    return pairs.select(
+        "member_id",
+        *[F.col(f"{side}.{c}").alias(f"{side}_{c}") for side in ("first", "second") for c in ("provider_id", "admit_date", "discharge_date", "allowed")],
+        F.datediff(ends, "second.admit_date").alias("nights"),
+    )

@@ -562,13 +562,15 @@ SELECT code,
     AS with_period
 FROM v"""
 
-EXPECTED_SQL["readmissions"] = r"""WITH days AS (
+_STAYS = r"""WITH days AS (
   SELECT member_id, provider_id, claim_amount,
     CASE WHEN regexp_matches(admit_date, '^[0-9]{8}') AND admit_date NOT LIKE '0000%' THEN try_strptime(substr(admit_date, 1, 8), '%Y%m%d')::DATE END AS a,
     CASE WHEN regexp_matches(discharge_date, '^[0-9]{8}') AND discharge_date NOT LIKE '0000%' THEN try_strptime(substr(discharge_date, 1, 8), '%Y%m%d')::DATE END AS z
   FROM claim_lines WHERE member_id IS NOT NULL AND provider_id IS NOT NULL),
 stays AS (
-  SELECT member_id, provider_id, a, max(z) AS z, max(claim_amount) AS allowed FROM days WHERE z >= a GROUP BY ALL)
+  SELECT member_id, provider_id, a, max(z) AS z, max(claim_amount) AS allowed FROM days WHERE z >= a GROUP BY ALL)"""
+
+EXPECTED_SQL["readmissions"] = _STAYS + """
 SELECT s.member_id, s.provider_id, s.a AS admit_date, s.z AS discharge_date, s.allowed,
   p.provider_id AS previous_provider_id, p.a AS previous_admit_date, p.z AS previous_discharge_date,
   (s.a - p.z)::INTEGER AS gap_days, s.provider_id = p.provider_id AS same_provider
@@ -576,6 +578,32 @@ FROM stays s JOIN stays p ON s.member_id = p.member_id AND p.a < s.a AND p.z <=
 QUALIFY row_number() OVER (PARTITION BY s.member_id, s.provider_id, s.a ORDER BY p.z DESC, p.a DESC, p.provider_id DESC) = 1
   AND s.a - p.z <= 30"""
 
+EXPECTED_SQL["overlapping_stays"] = _STAYS + """
+SELECT f.member_id, f.provider_id AS first_provider_id, f.a AS first_admit_date, f.z AS first_discharge_date, f.allowed AS first_allowed,
+  s.provider_id AS second_provider_id, s.a AS second_admit_date, s.z AS second_discharge_date, s.allowed AS second_allowed,
+  (least(f.z, s.z) - s.a)::INTEGER AS nights
+FROM stays f JOIN stays s ON f.member_id = s.member_id AND f.provider_id <> s.provider_id
+WHERE (f.a, f.provider_id) < (s.a, s.provider_id) AND least(f.z, s.z) > s.a"""
+
+EXPECTED_SQL["member_identities"] = """WITH RECURSIVE met AS (
+  SELECT DISTINCT 'plain:' || nullif(member_id, '') AS a, 'unique:' || nullif(member_id_unique, '') AS b FROM claim_lines),
+links AS (SELECT a, b FROM met WHERE a || b IS NOT NULL UNION SELECT b, a FROM met WHERE a || b IS NOT NULL),
+ids AS (SELECT a AS id FROM met WHERE a IS NOT NULL UNION SELECT b FROM met WHERE b IS NOT NULL),
+reached AS (SELECT id, id AS other FROM ids UNION SELECT r.id, l.b FROM reached r JOIN links l ON r.other = l.a)
+SELECT split_part(id, ':', 1) AS kind, substr(id, strpos(id, ':') + 1) AS id,
+  coalesce(min(other) FILTER (WHERE other LIKE 'unique:%'), min(other)) AS person_id, count(*) AS n_ids
+FROM reached GROUP BY reached.id"""
+
+EXPECTED_SQL["provider_peer_prices"] = f"""WITH {KEYED},
+cases AS (
+  SELECT provider_id, admit_key, {_drg('allowed_drg')} AS drg, max(claim_amount) AS price FROM keyed
+  WHERE provider_id IS NOT NULL AND admit_date IS NOT NULL AND claim_amount IS NOT NULL GROUP BY ALL HAVING drg <> '000'),
+peers AS (
+  SELECT p.provider_id, p.drg, median(c.price) AS peer FROM (SELECT DISTINCT provider_id, drg FROM cases) p
+  JOIN cases c ON c.drg = p.drg AND c.provider_id <> p.provider_id GROUP BY ALL HAVING peer > 0)
+SELECT provider_id, count(*) AS n_cases, count(peer) AS n_compared, avg(price / peer) AS price_index, sum(price - peer) AS above_peers
+FROM cases LEFT JOIN peers USING (provider_id, drg) GROUP BY provider_id"""
+
 EXPECTED_SQL["final_claims"] = """WITH versions AS (
   SELECT coalesce(max(base_claim_id), claim_id) AS original, claim_id, max(coalesce(adj_seq, 0)) AS adj, max(last_update) AS upd,
     max(claim_amount) AS allowed, max(claim_paid) AS paid
@@ -604,11 +632,13 @@ listed AS (
 SELECT row_number() OVER (ORDER BY score DESC NULLS LAST, allowed DESC, row_key) AS position, row_key, score, score_date, allowed, audited_before
 FROM listed LEFT JOIN best USING (row_key)"""
 
-EXPECTED_SQL["score_backtest"] = f"""WITH {LABELS},
+_SCORED = f"""WITH {LABELS},
 best AS (
   SELECT regexp_extract(row_key, '^_(.*?)##_', 1) AS admit_key, max(score) AS score FROM model_scores
   WHERE payer = 'HPX' AND score BETWEEN 0 AND 1 AND regexp_matches(row_key, '^_.*?##_') GROUP BY 1),
-audited AS (SELECT admit_key, max(label) AS label FROM labels GROUP BY admit_key),
+audited AS (SELECT admit_key, max(label) AS label FROM labels GROUP BY admit_key),"""
+
+EXPECTED_SQL["score_backtest"] = _SCORED + """
 bands AS (SELECT range::INTEGER AS band, range / 10.0::DOUBLE AS low, (range + 1) / 10.0::DOUBLE AS high FROM range(10)),
 counted AS (
   SELECT band, count(b.admit_key) AS n_scored, count(a.admit_key) AS n_audited, count(*) FILTER (WHERE label > 0) AS n_found,
@@ -618,6 +648,22 @@ SELECT *, n_found / nullif(n_audited, 0) AS found_rate,
   (SELECT sum(identified) FROM counted h WHERE h.band >= c.band) / nullif((SELECT sum(identified) FROM counted), 0) AS captured_share
 FROM counted c"""
 
+# The greatest of the least averages over all ranges of scores around each one.
+EXPECTED_SQL["score_calibration"] = _SCORED + """
+points AS (
+  SELECT score, sum((coalesce(label, 0) > 0)::INTEGER) AS found, count(*) AS n FROM best JOIN audited USING (admit_key) GROUP BY score),
+sums AS (
+  SELECT score, sum(found) OVER (ORDER BY score) AS up_to, sum(n) OVER (ORDER BY score) AS n_up_to, found, n FROM points),
+means AS (
+  SELECT l.score AS low, h.score AS high, (h.up_to - l.up_to + l.found) / (h.n_up_to - l.n_up_to + l.n) AS mean
+  FROM sums l JOIN sums h ON l.score <= h.score),
+least_means AS (SELECT low, high, min(mean) OVER (PARTITION BY low ORDER BY high DESC) AS mean FROM means),
+fitted AS (SELECT high AS score, max(mean) AS chance FROM least_means GROUP BY high)
+SELECT b.admit_key, b.score,
+  CASE WHEN l.score IS NULL THEN h.chance WHEN h.score IS NULL OR h.score = l.score THEN l.chance
+    ELSE l.chance + (h.chance - l.chance) * (b.score - l.score) / (h.score - l.score) END AS chance
+FROM best b ASOF LEFT JOIN fitted l ON b.score >= l.score ASOF LEFT JOIN fitted h ON b.score <= h.score"""
+
 _TEXT_FEATURES = [
     "payer", "admit_month", "min_discharge_status", "max_discharge_status", "gender", "lob", "dob", "bill_type", "par_code",
     "drg", "drg_type", "soi", "concept_id", *[c.split(" AS ")[1] for c in _code_token_cols.split(",\n  ")],

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from claimfeatures.config import DEFAULT_CONFIG, N_DIAGS, N_ECODES
 from claimfeatures.functions import expressions as X
-from claimfeatures.operators import admissions, cleaning, codes, drift, drg, features, scores, stays, versions
+from claimfeatures.operators import admissions, cleaning, codes, drift, drg, features, members, prices, scores, stays, versions
 from claimfeatures.plans import pipeline
 from claimfeatures.sources import tables as T
 
@@ -681,6 +681,27 @@ def score_backtest(spark: SparkSession, d: str) -> DataFrame:
     return scores.score_backtest(spark, runs, audited_admissions(spark, d), CFG.payer)
 
 
+def score_calibration(spark: SparkSession, d: str) -> DataFrame:
+    """The chance of a finding behind each model score, learnt from closed audits."""
+    runs = T.read_table(spark, d, T.MODEL_SCORES)
+    return scores.score_calibration(runs, audited_admissions(spark, d), CFG.payer)
+
+
+def overlapping_stays(spark: SparkSession, d: str) -> DataFrame:
+    """Pairs of stays that put one member in two hospitals on the same night."""
+    return stays.overlapping_stays(stays.hospital_stays(_lines(spark, d)))
+
+
+def member_identities(spark: SparkSession, d: str) -> DataFrame:
+    """The person behind each plain and unique member id."""
+    return members.member_identities(_lines(spark, d))
+
+
+def provider_peer_prices(spark: SparkSession, d: str) -> DataFrame:
+    """What each provider is paid beside other providers' cases of the same DRG."""
+    return prices.provider_peer_prices(prices.priced_cases(_lines(spark, d), CFG))
+
+
 def feature_drift(spark: SparkSession, d: str) -> DataFrame:
     """Distance between training and scoring table, for every feature."""
     train, score = training_features(spark, d), scoring_features(spark, d)

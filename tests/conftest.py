@@ -47,6 +47,14 @@ def spark():
     session.stop()
 
 
+@pytest.fixture
+def many_parts(spark):
+    """Small test tables stay in as many parts as large ones would have."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 def duck_for(folder: str):
     import duckdb
 

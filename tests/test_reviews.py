@@ -17,14 +17,6 @@ SCORES = "payer string, score_date string, row_key string, score double"
 LABELS = "admit_key string, concept_id string, concept_group string, label double"
 
 
-@pytest.fixture
-def many_parts(spark):
-    """Small test tables stay in as many parts as large ones would have."""
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
-
-
 def day(text):
     return datetime.date.fromisoformat(text)
 

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from claimfeatures.llm.components import written
+from claimfeatures.operators.components import written
 
 REROLE, DELETE, INSERT, TRUNCATED_KEPT = 2, 3, 2, 1
 

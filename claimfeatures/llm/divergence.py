@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimfeatures.llm.components import written
+from claimfeatures.operators.components import written
 
 LEAST_DOCUMENTS = 10
 TOP_TERMS = 10

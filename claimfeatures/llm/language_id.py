@@ -21,18 +21,25 @@ ORDERS = (1, 2, 3)
 PROFILE_SIZE = 400
 UNKNOWN = "und"
 
-# Characters below this are looked up; any higher one is a letter if Python says so.
+# Characters below this are looked up in a table.
 _LATIN = 0x250
-_FOLDED = np.array([ord(chr(c).lower()) if chr(c).isalpha() and len(chr(c).lower()) == 1 else 0 for c in range(_LATIN)], np.uint32)
+
+
+def _folded(code: int) -> int:
+    """A letter's lower case, its first character if there are several; else 0."""
+    return ord(chr(code).lower()[0]) if chr(code).isalpha() else 0
+
+
+_FOLDED = np.array([_folded(c) for c in range(_LATIN)], np.uint32)
 
 
 def letters(text: str) -> np.ndarray:
     """Lower-cased letters as code points, each other character as 0."""
     codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
     folded = _FOLDED[np.minimum(codes, _LATIN - 1)]
-    for at in np.flatnonzero(codes >= _LATIN):
-        char = chr(codes[at])
-        folded[at] = codes[at] if char.isalpha() else 0
+    others = np.flatnonzero(codes >= _LATIN)
+    distinct, at = np.unique(codes[others], return_inverse=True)
+    folded[others] = np.array([_folded(c) for c in distinct.tolist()], np.uint32)[at]
     return folded
 
 

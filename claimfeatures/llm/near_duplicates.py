@@ -16,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimfeatures.llm.components import components, written
 from claimfeatures.llm.words import counted, mix, shingles, slices, split_words
+from claimfeatures.operators.components import components, written
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8

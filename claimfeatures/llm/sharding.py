@@ -41,8 +41,9 @@ def balanced_shards(nodes: DataFrame, shards: int = SHARDS, max_rounds: int = MA
 
     nodes: one row per document, with ``doc_id`` and a nullable ``link``; rows
         with equal links are neighbours. Other columns are kept.
-    Shard sizes differ by at most one row. A set of neighbours larger than
-    half a shard is cut into pieces of that size. Repeated rows are rows of
+    Shard sizes differ by at most one row. Only a set of neighbours
+    larger than a shard is cut, into pieces of about half a shard, which find
+    room more easily. Repeated rows are rows of
     their own; an empty table gives an empty result.
     """
     placed = checkpointed(_first_shards(nodes, shards))
@@ -62,10 +63,10 @@ def _first_shards(nodes: DataFrame, shards: int) -> DataFrame:
     """Numbers all rows and deals them out in turn."""
     rows = checkpointed(nodes.withColumn("_node", F.monotonically_increasing_id()))
     dealt = numbered(rows.withColumn("_all", F.lit(0)), ["_all"], F.col("_node"), ["_node"], "_number").drop("_all")
-    most = F.greatest(F.lit(1), F.lit(rows.count() // (2 * shards)))
+    most = max(1, rows.count() // shards)
     sizes = rows.filter("link is not null").groupBy("link").agg(F.count(F.lit(1)).alias("_size")).filter("_size > 1")
     # Documents that share a link with nobody have no link to keep.
-    pieces = F.pmod(F.xxhash64("_node"), F.ceil(F.col("_size") / most))
+    pieces = F.when(F.col("_size") > most, F.pmod(F.xxhash64("_node"), F.ceil(2 * F.col("_size") / most))).otherwise(0)
     return dealt.join(sizes, "link", "left").select(
         *nodes.columns,
         "_node",

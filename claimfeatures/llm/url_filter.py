@@ -85,7 +85,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = DEFAULT_VERDIC
 
     A rule (host, path, rule, verdict) fits its host and all subdomains when
     the URL's path starts with the rule's. The longest fitting rule wins, then
-    the smaller text. URLs that no rule fits, null ones included, get a null
+    the greater text. URLs that no rule fits, null ones included, get a null
     rule and ``default``. Repeated rows stay; columns of ``pages`` with the
     names of the added ones are replaced.
     """

@@ -216,6 +216,23 @@ def test_slopes_of_the_network():
             model.weights[key][at] = kept
 
 
+def test_groups_that_fit_a_shard_stay_whole(spark):
+    """100 rows fit a shard: groups of 80 move as one, a group of 230 is cut into five."""
+    texts = [f"group {i}" for i in range(3) for _ in range(80)] + ["large"] * 230
+    texts += [f"single {i}" for i in range(4000 - len(texts))]
+    held = collections.defaultdict(collections.Counter)
+    for r in sharding.shard_documents(documents(spark, texts)).collect():
+        held[texts[r.doc_id]][r.shard] += 1
+    assert [len(held[f"group {i}"]) for i in range(3)] == [1, 1, 1]
+    assert len(held["large"]) <= 5
+
+
+def test_letters_are_lower_cased_in_all_scripts():
+    text = "A\u0130 \u0416\u03a3x1\u4e2d"
+    assert language_id.letters(text).tolist() == [ord(c) for c in "ai"] + [0] + [ord(c) for c in "\u0436\u03c3x"] + [0, 0x4E2D]
+    assert len(language_id.grams("\u0130")[0])
+
+
 def test_held_out_languages(spark):
     path = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet")
     table = spark.read.parquet(path)

@@ -18,10 +18,11 @@ from claimfeatures.sources.tables import read_table, work_dir
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drops documents in which no language can be told: null texts and texts
-    without letters. The languages are learnt from the labelled documents."""
+    """Drops documents in which no language can be told: null texts, texts
+    without letters, and those that have nothing in common with any language
+    profile. The languages are learnt from the labelled documents."""
     judged = language_id.predict(docs, language_id.learn_profiles(docs))
-    return judged.filter(F.col("lang_pred") != language_id.UNKNOWN).select(*docs.columns)
+    return judged.filter((F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") > 0)).select(*docs.columns)
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -151,9 +151,13 @@ def repeated_windows(texts: DataFrame) -> DataFrame:
     """(doc_id, text_name, first, windows): runs of windows that a document
     with a smaller doc_id has too.
 
-    texts: doc_id, text_name (a hash of the text) and text.
+    texts: doc_id, text_name (a hash of the text), text and any other columns.
+    The others change nothing; they let a caller who joins the same table again
+    use its one shuffle.
     """
-    found = window_blocks(texts)
+    key = ["doc_id", "text_name", "text"]
+    others = [c for c in texts.columns if c not in key]
+    found = window_blocks(texts.select(*key))
     distinct = found.groupBy("core", "block").agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest"))
     # Counting by both ends lets Spark use one shuffle of the blocks for both tables.
     varied = F.count(F.when(F.col("latest") >= F.col("earliest"), 1)) > 1
@@ -172,7 +176,7 @@ def repeated_windows(texts: DataFrame) -> DataFrame:
         .agg(F.collect_list(F.struct("first", "windows")).alias("blocks"))
         .join(texts, ["doc_id", "text_name"])
     )
-    single = window_names(listed.select("doc_id", "text_name", "text", "blocks.first", "blocks.windows"))
+    single = window_names(listed.select(*key, "blocks.first", "blocks.windows", *others))
     earliest = single.groupBy("one", "two").agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest"))
     edges = single.join(earliest.filter("latest > earliest"), ["one", "two"]).filter("doc_id > earliest")
     whole = seen.filter("whole").select("doc_id", "text_name", "first", "windows")
@@ -194,23 +198,25 @@ def without_repeats(documents: DataFrame) -> DataFrame:
     """
     added = ("n_words", "n_removed", "kept_text")
     names = [c for c in documents.columns if c not in added]
-    # The id travels as the key alone, so that a table of ids and texts is
-    # shuffled once for all joins.
+    # The id travels as the key alone and all joins take the same columns, so
+    # that the texts are shuffled once. Names of our own clash with none.
+    held = {c: c if c == "text" else f"_column{i}" for i, c in enumerate(names) if c != "doc_id"}
     keyed = documents.select(
         F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("_order"),
         F.xxhash64("text").alias("_name"),
-        *[c for c in names if c != "doc_id"],
+        *[F.col(f"`{c}`").alias(own) for c, own in held.items()],
     )
-    texts = keyed.select(F.col("_order").alias("doc_id"), F.col("_name").alias("text_name"), "text")
+    texts = keyed.select(F.col("_order").alias("doc_id"), F.col("_name").alias("text_name"), *held.values())
     runs = (
         repeated_windows(texts)
         .groupBy(F.col("doc_id").alias("_order"), F.col("text_name").alias("_name"))
         .agg(F.collect_list(F.struct("first", "windows")).alias("_runs"))
     )
     doc_id = F.when(F.col("_order") != NO_ID, F.col("_order")).cast(documents.schema["doc_id"].dataType).alias("doc_id")
-    kept = keyed.select(*[doc_id if c == "doc_id" else c for c in names])
+    columns = [doc_id if c == "doc_id" else F.col(held[c]).alias(c) for c in names]
+    kept = keyed.select(*columns)
     listed = keyed.join(runs, ["_order", "_name"], "left").select(
-        *[doc_id if c == "doc_id" else c for c in names], F.col("_runs.first").alias("_first"), F.col("_runs.windows").alias("_windows")
+        *columns, F.col("_runs.first").alias("_first"), F.col("_runs.windows").alias("_windows")
     )
     text = kept.columns.index("text")
     schema = StructType([

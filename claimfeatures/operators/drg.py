@@ -66,7 +66,8 @@ def relative_cost(rollup: DataFrame, baseline: DataFrame) -> DataFrame:
     """Adds ``cost_ratio``: allowed over the payer's APR mean, 1 without a
     mean. ``baseline`` may come from this batch or a saved training run."""
     b = baseline.select("payer", "mean_allowed")
-    joined = rollup.join(b, "payer", "left")
+    # A run has one payer: a join by shuffle would put every admission in one task.
+    joined = rollup.join(F.broadcast(b), "payer", "left")
     ratio = F.when(F.col("mean_allowed").isNull(), F.lit(1.0)).otherwise(
         F.try_divide(F.col("allowed"), F.col("mean_allowed"))
     )

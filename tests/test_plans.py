@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from claimfeatures.config import DEFAULT_CONFIG
-from claimfeatures.operators import admissions, cleaning
+from claimfeatures.operators import admissions, cleaning, drg
 from claimfeatures.plans import pipeline, queries
 from claimfeatures.sources.tables import load_inputs
 from tests.conftest import data_dir
@@ -78,3 +78,16 @@ def test_eligibility_reaches_the_scan_of_lines_only(spark):
     scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "admit_date" in line]
     tested = [line for line in scans if "GreaterThan(admit_date,20121231)" in line and "GreaterThan(claim_amount,1000.0)" in line]
     assert len(scans) == 2 and len(tested) == 1
+
+
+def test_payer_mean_joins_without_gathering_admissions_by_payer(spark):
+    rollup = spark.createDataFrame([("HPX", 10.0), ("HPX", 30.0)], "payer string, allowed double")
+    baseline = spark.createDataFrame([("HPX", 20.0)], "payer string, mean_allowed double")
+    # Sizes that are not known to be small are what large runs have.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = drg.relative_cost(rollup, baseline)
+        assert "hashpartitioning(payer" not in _plan(joined)
+        assert sorted(r["cost_ratio"] for r in joined.collect()) == [0.5, 1.5]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, FloatType, StructField
 
 from claimfeatures.config import NO_DATA, NO_DATA_TOKEN, Editions
 
@@ -22,6 +23,17 @@ def whole_match(col: Column, pattern: str) -> Column:
     return col.rlike(r"\A(?:" + pattern + r")\z")
 
 
+def row_digest(fields: list[StructField]) -> Column:
+    """SHA-256 over the columns of ``fields``: equal for rows that are equal in
+    all of them, nulls being equal and -0.0 equal to 0.0."""
+    plain = [
+        (F.col(f.name) + F.lit(0.0) if isinstance(f.dataType, (DoubleType, FloatType)) else F.col(f.name)).alias(f.name)
+        for f in fields
+    ]
+    text = F.to_json(F.struct(*plain), {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"})
+    return F.unhex(F.sha2(text, 256))
+
+
 def first8(col: Column) -> Column:
     """The first 8 characters (a ``yyyyMMdd`` day); null stays null."""
     return F.substring(col, 1, 8)

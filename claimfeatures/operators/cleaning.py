@@ -176,3 +176,15 @@ def quarantined_lines(labelled: DataFrame, cfg: RunConfig) -> DataFrame:
     """The labelled lines that eligibility drops, each with the first rule it
     breaks."""
     return labelled.withColumn("reason", quarantine_reason(cfg)).filter(F.col("reason").isNotNull())
+
+
+def repeated_lines(lines: DataFrame, *shown: str) -> DataFrame:
+    """(*shown, copies): lines that occur more than once with every column
+    equal, nulls being equal.
+
+    The columns that are not shown are compared by a SHA-256 digest, so tasks
+    hold and exchange short rows however wide the lines are.
+    """
+    others = [f for f in lines.schema if f.name not in shown]
+    rows = lines.select(*shown, X.row_digest(others).alias("digest"))
+    return rows.groupBy(*shown, "digest").agg(F.count(F.lit(1)).alias("copies")).filter("copies >= 2").drop("digest")

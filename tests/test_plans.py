@@ -6,6 +6,7 @@ from claimfeatures.config import DEFAULT_CONFIG
 from claimfeatures.operators import admissions, cleaning, drg
 from claimfeatures.plans import pipeline, queries
 from claimfeatures.sources.tables import load_inputs
+from tests.builders import claim_rows
 from tests.conftest import data_dir
 
 
@@ -91,3 +92,19 @@ def test_payer_mean_joins_without_gathering_admissions_by_payer(spark):
         assert sorted(r["cost_ratio"] for r in joined.collect()) == [0.5, 1.5]
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_repeated_lines_compare_every_column_but_exchange_few(spark):
+    line = dict(claim_id="C1", line_seq=1, diags=["4280", None, "4019"], claim_amount=0.0)
+    lines = claim_rows(
+        spark,
+        [
+            line, dict(line, claim_amount=-0.0), line,
+            dict(line, diags=["4280", "4019"]), dict(line, diags=["4280", "", "4019"]), dict(line, claim_amount=None),
+            dict(line, claim_id=None), dict(line, claim_id=None),
+        ],
+    )
+    found = cleaning.repeated_lines(lines, "claim_id", "line_seq", "last_update")
+    exchanges = [x for x in _plan(found).splitlines() if "Exchange hashpartitioning" in x]
+    assert exchanges and not any("claim_diag_1#" in x for x in exchanges)
+    assert sorted(map(tuple, found.collect()), key=str) == [("C1", 1, None, 3), (None, 1, None, 2)]

@@ -106,7 +106,9 @@ def labelled_lines(claim_lines: DataFrame, audits: DataFrame, cfg: RunConfig, la
 
 def audited_lines(keyed: DataFrame, labels: DataFrame, cfg: RunConfig) -> DataFrame:
     """The eligible lines of audited admissions, cleaned, each line once."""
-    lines = cleaning.possibly_eligible(keyed, cfg).join(labels, "admit_key", "left_semi")
+    # Hashing the short keys spares the wide lines a sort.
+    audited = labels.select("admit_key").hint("shuffle_hash")
+    lines = cleaning.possibly_eligible(keyed, cfg).join(audited, "admit_key", "left_semi")
     return cleaning.eligible_lines(lines.select(*cleaning.line_columns(cfg)), cfg)
 
 

@@ -18,19 +18,24 @@ def value_counts(train: DataFrame, score: DataFrame, columns: list[str]) -> Data
     def values(df: DataFrame, in_train: int) -> DataFrame:
         cells = [
             F.struct(
-                F.lit(c).alias("feature"),
-                F.lit("text" if c in textual else "number").alias("kind"),
+                F.lit(i).alias("column"),
                 (F.col(c) if c in textual else F.lit(None).cast("string")).alias("text"),
                 (F.lit(None) if c in textual else F.col(c)).cast("double").alias("number"),
             )
-            for c in columns
+            for i, c in enumerate(columns)
         ]
         return df.select(F.inline(F.array(*cells)), F.lit(in_train).alias("in_train"))
 
-    rows = values(train, 1).unionByName(values(score, 0))
-    return rows.groupBy("feature", "kind", "text", "number").agg(
+    # Every cell is hashed, so columns go by number until the cells are counted.
+    counts = values(train, 1).unionByName(values(score, 0)).groupBy("column", "text", "number").agg(
         F.sum("in_train").alias("train"), F.sum(1 - F.col("in_train")).alias("score")
     )
+    named = lambda names: F.get(F.array(*[F.lit(n) for n in names]), F.col("column"))
+    return counts.select(
+        named(columns).alias("feature"),
+        named(["text" if c in textual else "number" for c in columns]).alias("kind"),
+        "text", "number", "train", "score",
+    )
 
 
 def feature_drift(train: DataFrame, score: DataFrame, columns: list[str]) -> DataFrame:

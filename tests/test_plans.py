@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from claimfeatures.config import DEFAULT_CONFIG
-from claimfeatures.operators import admissions, cleaning, drg
+from claimfeatures.operators import admissions, cleaning, drg, drift
 from claimfeatures.plans import pipeline, queries
 from claimfeatures.sources.tables import load_inputs
 from tests.builders import claim_rows
@@ -108,3 +108,31 @@ def test_repeated_lines_compare_every_column_but_exchange_few(spark):
     exchanges = [x for x in _plan(found).splitlines() if "Exchange hashpartitioning" in x]
     assert exchanges and not any("claim_diag_1#" in x for x in exchanges)
     assert sorted(map(tuple, found.collect()), key=str) == [("C1", 1, None, 3), (None, 1, None, 2)]
+
+
+def test_lines_meet_audited_admissions_without_being_sorted(spark):
+    lines = claim_rows(
+        spark,
+        [
+            dict(claim_id="C1", line_seq=1, provider_id="P", admit_date="20150101", discharge_date="20150105", claim_amount=5000.0),
+            dict(claim_id="C2", line_seq=1, provider_id="P", admit_date="20150201", discharge_date="20150205", claim_amount=5000.0),
+        ],
+    )
+    keyed = cleaning.with_admission_key(lines, DEFAULT_CONFIG)
+    key = keyed.filter("claim_id = 'C1'").first()["admit_key"]
+    # Two audits of one admission: its line stays single.
+    labels = spark.createDataFrame([(key, "A"), (key, "B")], "admit_key string, concept_id string")
+    found = admissions.audited_lines(keyed, labels, DEFAULT_CONFIG)
+    assert "ShuffledHashJoin" in _plan(found) and "Sort " not in _plan(found)
+    assert [r["claim_id"] for r in found.collect()] == ["C1"]
+
+
+def test_drift_counts_cells_by_short_keys(spark):
+    table = spark.createDataFrame([("x", 1.0), (None, 2.0)], "t string, n double")
+    counts = drift.value_counts(table, table.limit(1), ["t", "n"])
+    exchanges = [x for x in _plan(counts).splitlines() if "Exchange hashpartitioning" in x]
+    assert exchanges and all("hashpartitioning(column#" in x and "kind#" not in x for x in exchanges)
+    assert {tuple(r) for r in counts.collect()} == {
+        ("t", "text", "x", None, 1, 1), ("t", "text", None, None, 1, 0),
+        ("n", "number", None, 1.0, 1, 1), ("n", "number", None, 2.0, 1, 0),
+    }

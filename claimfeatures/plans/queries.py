@@ -764,6 +764,7 @@ def audit_amount_model(spark: SparkSession, d: str) -> DataFrame:
     # feature plan's lineage so every pass reads materialized rows.
     training = T.checkpointed(M.training_rows(training_features(spark, d)))
     M.save(M.fit_rows(training), f"{work}/model")
-    predictions = M.predict(M.load(f"{work}/model"), scoring_features(spark, d))
+    # The score file and the caller both read the predictions.
+    predictions = T.checkpointed(M.predict(M.load(f"{work}/model"), scoring_features(spark, d)))
     jdbc.write_score_file(M.as_score_file(predictions, CFG.payer, SCORE_RUN_DATE), f"{work}/scores")
     return predictions

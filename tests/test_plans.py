@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from claimfeatures.config import DEFAULT_CONFIG
-from claimfeatures.operators import admissions, cleaning, drg, drift
+from claimfeatures.operators import admissions, amount_model, cleaning, drg, drift
 from claimfeatures.plans import pipeline, queries
 from claimfeatures.sources.tables import load_inputs
 from tests.builders import claim_rows
@@ -136,3 +138,20 @@ def test_drift_counts_cells_by_short_keys(spark):
         ("t", "text", "x", None, 1, 1), ("t", "text", None, None, 1, 0),
         ("n", "number", None, 1.0, 1, 1), ("n", "number", None, 2.0, 1, 0),
     }
+
+
+def test_amounts_are_predicted_once_for_score_file_and_caller(spark, monkeypatch):
+    texts, numbers = amount_model.CATEGORICAL, amount_model.NUMERIC
+    rows = spark.range(40).select(
+        F.concat(F.lit("K"), "id").alias("admit_key"),
+        *[F.lit("_a").alias(c) for c in texts],
+        *[F.col("id").cast("double").alias(c) for c in numbers],
+        (F.col("id") * 10.0).alias(amount_model.LABEL),
+    )
+    short = amount_model.build_pipeline(amount_model.ModelParams(max_iter=1, max_depth=1))
+    monkeypatch.setattr(amount_model, "fit_rows", short.fit)
+    monkeypatch.setattr(queries, "training_features", lambda *_: rows)
+    monkeypatch.setattr(queries, "scoring_features", lambda *_: rows.drop(amount_model.LABEL))
+    predicted = queries.audit_amount_model(spark, "unused")
+    assert "UDF" not in _plan(predicted)
+    assert predicted.filter("predicted_amount >= 0").count() == 40

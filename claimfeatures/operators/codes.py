@@ -8,8 +8,9 @@ ICD-9 code set, which the admission rollup then reduces per slot.
 
 Scale notes:
 
-* Crosswalks are fixed-size reference data; they are broadcast only after a
-  bounded row count proves them small, otherwise joined by shuffle.
+* Crosswalks are reference data that does not grow with the claims; they
+  are broadcast, because a join by shuffle would put all rows of a frequent
+  code, such as the placeholder of empty procedure slots, in one task.
 * Regrouping never collects a claim's full code list. Rows are first reduced
   to (claim, position, code) with a multiplicity, then only the first
   ``n + 1`` items of each list are kept by a per-group limit that Spark
@@ -133,7 +134,8 @@ def reformat_procedure_rows(procs: DataFrame) -> DataFrame:
 def translate(rows: DataFrame, collapsed: DataFrame, kind: str) -> DataFrame:
     """Attaches each code's ICD-9 targets; an unmapped code maps to itself."""
     xw = collapsed.filter(F.col("kind") == kind).select(F.col("icd10").alias("code"), F.col("targets").alias("xw_targets"))
-    return rows.join(xw, "code", "left").select(
+    # Most procedure slots hold the placeholder: a join by shuffle would put them all in one task.
+    return rows.join(F.broadcast(xw), "code", "left").select(
         *[c for c in rows.columns],
         F.coalesce(F.col("xw_targets"), F.array(F.col("code"))).alias("targets"),
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from claimfeatures.config import DEFAULT_CONFIG
-from claimfeatures.operators import admissions, amount_model, cleaning, drg, drift
+from claimfeatures.operators import admissions, amount_model, cleaning, codes, drg, drift
 from claimfeatures.plans import pipeline, queries
 from claimfeatures.sources.tables import load_inputs
 from tests.builders import claim_rows
@@ -96,6 +96,21 @@ def test_payer_mean_joins_without_gathering_admissions_by_payer(spark):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+def test_codes_are_translated_without_gathering_equal_ones(spark):
+    rows = spark.createDataFrame([("C1", 1, "A"), ("C1", 2, "0"), ("C2", 1, "0"), ("C2", 2, None)], "claim_id string, pos int, code string")
+    pairs = spark.createDataFrame([("proc", "A", "2"), ("proc", "A", "1"), ("diag", "0", "9")], "kind string, icd10 string, icd9 string")
+    # Sizes that are not known to be small are what large runs have.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        translated = codes.translate(rows, codes.collapse_crosswalk(pairs), "proc")
+        assert "hashpartitioning(code" not in _plan(translated)
+        assert {tuple(map(str, r)) for r in translated.collect()} == {
+            ("C1", "1", "A", "['1', '2']"), ("C1", "2", "0", "['0']"), ("C2", "1", "0", "['0']"), ("C2", "2", "None", "[None]"),
+        }
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_repeated_lines_compare_every_column_but_exchange_few(spark):
     line = dict(claim_id="C1", line_seq=1, diags=["4280", None, "4019"], claim_amount=0.0)
     lines = claim_rows(

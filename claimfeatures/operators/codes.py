@@ -152,19 +152,27 @@ def _position_range(pos):
     )
 
 
+def counted(rows: DataFrame) -> DataFrame:
+    """(claim_id, pos, code, mult): equal rows once, with their number.
+
+    Rows are counted before they are translated, so tasks hold and exchange
+    them without their targets.
+    """
+    return rows.groupBy("claim_id", "pos", "code").agg(F.count(F.lit(1)).alias("mult"))
+
+
 def leading_items(translated: DataFrame, ranged: bool, slots: int) -> DataFrame:
-    """The list items of each claim and range that can reach its ``slots``.
+    """The list items of each claim and range that can reach its ``slots``,
+    from counted rows with their targets.
 
-    Identical (claim, position, code) rows are counted rather than kept, and
-    a per-group row limit keeps one item more than there are slots (an empty
+    A per-group row limit keeps one item more than there are slots (an empty
     one may be dropped), so
     the result is bounded whatever a claim's size. Items of the admitting
     range skip empty values, since only the first non-empty one is used.
     """
     rng = _position_range(F.col("pos")) if ranged else F.lit("p")
-    counted = translated.groupBy("claim_id", "pos", "code", "targets").agg(F.count(F.lit(1)).alias("mult"))
     reps = F.least(F.col("mult"), F.lit(slots + 1)).cast("int")
-    items = counted.select(
+    items = translated.select(
         "claim_id",
         rng.alias("rng"),
         "pos",
@@ -202,24 +210,23 @@ def icd10_procedure_slots(proc_rows: DataFrame) -> DataFrame:
     )
 
 
-def full_lists(translated: DataFrame, ranged: bool) -> DataFrame:
+def full_lists(translated: DataFrame) -> DataFrame:
     """Whole ordered target lists per claim, as a sorted array ``s`` of
-    (range, position, code, multiplicity, targets) entries.
+    (position, code, multiplicity, targets) entries, from counted rows with
+    their targets.
 
-    Used by reports that show the lists themselves. Identical rows are
-    counted first, so ``s`` holds one entry per distinct (position, code)
-    and the group is bounded by the claim's distinct codes, not its lines.
+    Used by reports that show the lists themselves. ``s`` holds one entry per
+    distinct (position, code), so the group is bounded by the claim's distinct
+    codes, not its lines.
     """
-    rng = _position_range(F.col("pos")) if ranged else F.lit("p")
-    counted = translated.groupBy("claim_id", "pos", "code", "targets").agg(F.count(F.lit(1)).alias("mult"))
-    entry = F.struct(rng.alias("rng"), F.col("pos"), F.col("code"), F.col("mult"), F.col("targets"))
-    return counted.groupBy("claim_id").agg(F.sort_array(F.collect_list(entry)).alias("s"))
+    entry = F.struct("pos", "code", "mult", "targets")
+    return translated.groupBy("claim_id").agg(F.sort_array(F.collect_list(entry)).alias("s"))
 
 
-def expand_range(entries: str, rng: str):
-    """The list of one range: each entry's targets, repeated by its
-    multiplicity, in entry order."""
-    chosen = F.filter(entries, lambda e: e["rng"] == rng)
+def expand_range(entries: str, rng: str | None = None):
+    """The list of one range, or of all positions: each entry's targets,
+    repeated by its multiplicity, in entry order."""
+    chosen = F.filter(entries, lambda e: _position_range(e["pos"]) == rng) if rng else F.col(entries)
     return F.flatten(F.transform(chosen, lambda e: F.flatten(F.array_repeat(e["targets"], e["mult"].cast("int")))))
 
 
@@ -242,8 +249,8 @@ def harmonize_codes(
     # ICD-10 procedures); the checkpoint computes them once.
     split = checkpointed(split_external_causes(code_sets(eligible)))
 
-    dx = translate(unpivot_diagnoses(split), collapsed, "diag")
-    px = translate(reformat_procedure_rows(unpivot_procedures(split)), collapsed, "proc")
+    dx = translate(counted(unpivot_diagnoses(split)), collapsed, "diag")
+    px = translate(counted(reformat_procedure_rows(unpivot_procedures(split))), collapsed, "proc")
     icd10 = (
         icd10_diagnosis_slots(dx)
         .join(icd10_procedure_slots(px), "claim_id")

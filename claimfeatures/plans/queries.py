@@ -252,21 +252,24 @@ def collapse_crosswalk(spark: SparkSession, d: str) -> DataFrame:
     return codes.collapse_crosswalk(read_crosswalk(spark, d))
 
 
-def translate_diagnoses(spark: SparkSession, d: str) -> DataFrame:
-    """ICD-10 diagnoses with their ICD-9 targets."""
-    return codes.translate(unpivot_diagnoses(spark, d), collapse_crosswalk(spark, d), "diag")
+def translate_diagnoses(spark: SparkSession, d: str, counted: bool = False) -> DataFrame:
+    """ICD-10 diagnoses with their ICD-9 targets; ``counted``: equal ones
+    once, with their number."""
+    rows = unpivot_diagnoses(spark, d)
+    return codes.translate(codes.counted(rows) if counted else rows, collapse_crosswalk(spark, d), "diag")
 
 
-def translate_procedures(spark: SparkSession, d: str) -> DataFrame:
-    """ICD-10 procedures, reformatted, with their ICD-9 targets."""
+def translate_procedures(spark: SparkSession, d: str, counted: bool = False) -> DataFrame:
+    """ICD-10 procedures, reformatted, with their ICD-9 targets; ``counted``:
+    equal ones once, with their number."""
     rows = codes.reformat_procedure_rows(unpivot_procedures(spark, d))
-    return codes.translate(rows, collapse_crosswalk(spark, d), "proc")
+    return codes.translate(codes.counted(rows) if counted else rows, collapse_crosswalk(spark, d), "proc")
 
 
 def regroup_diagnoses(spark: SparkSession, d: str) -> DataFrame:
     """Each ICD-10 claim's translated diagnoses as ordinary, admitting and
     external-cause lists."""
-    grouped = codes.full_lists(translate_diagnoses(spark, d), ranged=True)
+    grouped = codes.full_lists(translate_diagnoses(spark, d, counted=True))
     return grouped.select(
         "claim_id",
         codes.expand_range("s", "d").alias("diag_list"),
@@ -277,8 +280,8 @@ def regroup_diagnoses(spark: SparkSession, d: str) -> DataFrame:
 
 def regroup_procedures(spark: SparkSession, d: str) -> DataFrame:
     """Each ICD-10 claim's translated procedures as one list."""
-    grouped = codes.full_lists(translate_procedures(spark, d), ranged=False)
-    return grouped.select("claim_id", codes.expand_range("s", "p").alias("proc_list"))
+    grouped = codes.full_lists(translate_procedures(spark, d, counted=True))
+    return grouped.select("claim_id", codes.expand_range("s").alias("proc_list"))
 
 
 def spread_codes(spark: SparkSession, d: str) -> DataFrame:
@@ -295,7 +298,7 @@ def first_code(spark: SparkSession, d: str) -> DataFrame:
 
 def _diagnosis_slots(spark: SparkSession, d: str) -> DataFrame:
     """Slots of every ICD-10 claim, taken from as many items as can fill them."""
-    rows = translate_diagnoses(spark, d)
+    rows = translate_diagnoses(spark, d, counted=True)
     return rows.select("claim_id").distinct().join(codes.icd10_diagnosis_slots(rows), "claim_id", "left")
 
 

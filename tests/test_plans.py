@@ -111,6 +111,23 @@ def test_codes_are_translated_without_gathering_equal_ones(spark):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+def test_codes_are_counted_without_their_targets(spark):
+    for job in (queries.regroup_procedures, queries.regroup_diagnoses, queries.harmonize_codes):
+        counts = [x for x in _plan(job(spark, data_dir("sf0.001"))).splitlines() if "partial_count(1)" in x]
+        assert counts and not any("targets" in x for x in counts), job
+
+
+def test_lists_keep_order_and_repeats_of_counted_codes(spark):
+    rows = [("C1", 2, "A"), ("C1", 2, "A"), ("C1", 26, "B"), ("C1", 1, "0"), ("C1", 2, None), ("C2", 27, "")]
+    rows = spark.createDataFrame(rows, "claim_id string, pos int, code string")
+    pairs = spark.createDataFrame([("diag", "A", "2"), ("diag", "A", "1"), ("diag", "A", "1")], "kind string, icd10 string, icd9 string")
+    translated = codes.translate(codes.counted(rows), codes.collapse_crosswalk(pairs), "diag")
+    whole = [codes.expand_range("s", r).alias(f"list_{r}") for r in (None, "d", "a", "e")]
+    found = {r[0]: list(r[1:]) for r in codes.full_lists(translated).select("claim_id", *whole).collect()}
+    ordinary = ["0", None, "1", "1", "2", "1", "1", "2"]
+    assert found == {"C1": [[*ordinary, "B"], ordinary, ["B"], []], "C2": [[""], [], [], [""]]}
+
+
 def test_repeated_lines_compare_every_column_but_exchange_few(spark):
     line = dict(claim_id="C1", line_seq=1, diags=["4280", None, "4019"], claim_amount=0.0)
     lines = claim_rows(

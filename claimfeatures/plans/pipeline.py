streaming_claim_rollup: read the landed lines and the claim index fewer times

Symptom: every batch reads all landed lines twice, its own source twice and the index of claims and admissions five times, so the cost of a batch grows with all that came before.
Evidence: on 1,363,357 claim lines in five batches 25.8 million rows were read by 59 scans; landed lines made up 8.1 million of them and the index 9.6 million.
Fix: the index says which admissions are audited, and only their claims are followed to the admissions that a batch changes, one step less far than before. The labels found there are passed on, so landed lines are read once; the pairs of a batch come from two columns of its landed files.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 6425 -> 4849 s, shuffle 23.86 -> 20.10 GB, spill 0.00 -> 0.00 GB, read 11.98 -> 8.33 GB, longest task 25 -> 24 s, peak JVM execution memory of a task 304 -> 277 MB; at 6 GB of input CPU 24453 -> 17751 s, shuffle 158.48 -> 127.36 GB, spill 23.08 -> 22.71 GB, read 76.45 -> 52.52 GB, longest task 50 -> 46 s, peak JVM execution memory of a task 940 -> 1275 MB; with hot keys, at 1 GB of input CPU 5223 -> 4855 s, shuffle 25.47 -> 21.43 GB, spill 0.00 -> 0.00 GB, read 12.76 -> 8.77 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 338 -> 277 MB.

@@ -31,16 +31,20 @@ class Stages:
     rollup: DataFrame
 
 
-def build_stages(inputs: Inputs, cfg: RunConfig = DEFAULT_CONFIG, labelled: bool = True) -> Stages:
+def build_stages(
+    inputs: Inputs, cfg: RunConfig = DEFAULT_CONFIG, labelled: bool = True, labels: DataFrame | None = None
+) -> Stages:
     """Builds the line-to-admission part of the job.
 
     The audited admissions and their eligible lines each feed several
     branches; they are checkpointed into the shared checkpoint folder, so the
     joins over all claim lines run once, and a lost executor resumes from the
-    written rows.
+    written rows. A caller that knows the audited admissions of the lines
+    passes them as ``labels``, which spares a pass over the lines.
     """
     keyed = cleaning.with_admission_key(inputs.claim_lines, cfg)
-    labels = admissions.audited_admissions(keyed, inputs.audits, labelled, cfg.member_fallback)
+    if labels is None:
+        labels = admissions.audited_admissions(keyed, inputs.audits, labelled, cfg.member_fallback)
     labels = checkpointed(labels.filter("admit_key is not null"))
     eligible = checkpointed(admissions.audited_lines(keyed, labels, cfg))
     code_rows = codes.harmonize_codes(eligible, inputs.diag_crosswalk, inputs.proc_crosswalk)
